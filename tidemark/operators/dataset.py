@@ -199,7 +199,8 @@ def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
     df = df.withColumn("x", F.slice("_h", -F.col("lookback"), F.col("lookback")))
     has_train = F.max((F.col("split") == "train").cast("int")).over(_whole_ticker())
     has_test = F.max((F.col("split") == "test").cast("int")).over(_whole_ticker())
-    df = df.filter((has_train == 1) & (has_test == 1))
+    df = df.withColumns({"_tr": has_train, "_te": has_test})
+    df = df.filter((F.col("_tr") == 1) & (F.col("_te") == 1))
     return df.select("ticker", "date", "split", F.col("lookback").cast("int").alias("lookback"),
                      "x", "target_log_returns", "close")
 
@@ -254,3 +255,17 @@ def latest_sequence(joined: DataFrame, scalers: DataFrame, lookbacks: DataFrame,
                     F.element_at("_w", -1)["close"].alias("last_close"),
                     F.col("lookback").cast("int").alias("lookback"),
                     F.col("_w.x").alias("x")))
+
+
+def skip_reasons(assets: DataFrame, bars: DataFrame, rows: DataFrame,
+                 sequences: DataFrame) -> DataFrame:
+    """Why each listed ticker gets no model: no_data, short_history, no_sequences, or NULL."""
+    has_bars = bars.select("ticker").distinct().withColumn("_bars", F.lit(True))
+    has_rows = rows.select("ticker").distinct().withColumn("_rows", F.lit(True))
+    has_seq = sequences.select("ticker").distinct().withColumn("_seq", F.lit(True))
+    df = (assets.select("ticker").join(has_bars, "ticker", "left")
+          .join(has_rows, "ticker", "left").join(has_seq, "ticker", "left"))
+    reason = (F.when(F.col("_bars").isNull(), F.lit("no_data"))
+              .when(F.col("_rows").isNull(), F.lit("short_history"))
+              .when(F.col("_seq").isNull(), F.lit("no_sequences")))
+    return df.select("ticker", reason.alias("reason"))

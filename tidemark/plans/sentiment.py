@@ -56,23 +56,27 @@ def _daily_cte(scores: str, name: str) -> str:
 """
 
 
-def _trend_select(daily: str) -> str:
+def _trend_cte(daily: str, name: str) -> str:
     fill = ("coalesce({c}, last_value({c} IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN "
             "UNBOUNDED PRECEDING AND CURRENT ROW), first_value({c} IGNORE NULLS) OVER "
             "(ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS {c}")
     cols = ["daily_sentiment_score", "sentiment_volatility", "news_volume", "sentiment_ma_5",
             "sentiment_momentum", "news_volume_ma"]
     return f"""
-, trend AS (
+{name}_raw AS (
   SELECT *, daily_sentiment_score - sentiment_ma_5 AS sentiment_momentum FROM (
     SELECT *, CASE WHEN count(*) OVER w = 5 THEN avg(daily_sentiment_score) OVER w END
                 AS sentiment_ma_5,
               CASE WHEN count(*) OVER w = 5 THEN avg(news_volume) OVER w END AS news_volume_ma
-    FROM {daily} WINDOW w AS (ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)))
-SELECT date, {", ".join(fill.format(c=c) for c in cols)} FROM trend
+    FROM {daily} WINDOW w AS (ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))),
+{name} AS (SELECT date, {", ".join(fill.format(c=c) for c in cols)} FROM {name}_raw)
 """
 
 
+def _trend_select(daily: str) -> str:
+    return ", " + _trend_cte(daily, "trend") + "SELECT * FROM trend"
+
+
 FILTER_HEADLINES_SQL = "WITH " + FILTERED_HEADLINES_CTE + "SELECT * FROM filtered_headlines"
 LATEST_HEADLINES_SQL = "WITH " + FILTERED_HEADLINES_CTE + "SELECT * FROM latest_filtered"
 SCORE_HEADLINES_LEXICON_SQL = ("WITH " + FILTERED_HEADLINES_CTE + "," +
@@ -92,6 +96,8 @@ SENTIMENT_TREND_SQL = ("WITH " + FILTERED_HEADLINES_CTE + "," +
 SENTIMENT_FEATURES_CTE = (FILTERED_HEADLINES_CTE + "," + _scored_cte("latest_filtered", "scored")
                           + "," + _daily_cte("scored", "daily"))
 BUILD_SENTIMENT_SQL = "WITH " + SENTIMENT_FEATURES_CTE + _trend_select("daily")
+# The same table as a named query, ``sentiment_table``, for later joins.
+SENTIMENT_TABLE_CTE = SENTIMENT_FEATURES_CTE + ", " + _trend_cte("daily", "sentiment_table")
 
 
 def filter_headlines(spark: SparkSession, root: str) -> DataFrame:
