@@ -160,7 +160,7 @@ def approx_robust_scaler(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     return fit_robust_scaler(rows, approximate=True, accuracy=accuracy)
 
 
-def scaled_rows(rows: DataFrame) -> DataFrame:
+def scaled_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """x = ((value - center) / scale per feature), with training-row statistics.
 
     The statistics are window aggregates over each ticker's partition, so no
@@ -172,7 +172,7 @@ def scaled_rows(rows: DataFrame) -> DataFrame:
         train_value = F.when(F.col("split") == "train", F.col(f).cast("double"))
         center, scale = _robust(_quartiles(train_value).over(_whole_ticker()))
         cols.append((F.col(f).cast("double") - center) / scale)
-    keep = [c for c in ("lookback",) if c in rows.columns]
+    keep = [c for c in ("lookback", *carry) if c in rows.columns]
     return rows.select("ticker", "date", "split", F.array(*cols).alias("x"),
                        "target_log_returns", "close", *keep)
 
@@ -183,13 +183,13 @@ def scaler_table_from(rows: DataFrame) -> DataFrame:
 
 
 def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
-                   max_lookback: int = MAX_LOOKBACK) -> DataFrame:
+                   max_lookback: int = MAX_LOOKBACK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Windows of the previous L scaled rows, labelled with the current row.
 
     Per ticker and split, row i (i > L) gets x = rows i-L .. i-1, oldest first; its
     own target and close are the label. Tickers without both a train and a test
     sequence are dropped. ``lookbacks`` supplies L per ticker when ``scaled``
-    carries no ``lookback`` column.
+    carries no ``lookback`` column; ``carry`` names extra columns passed through.
     """
     df = scaled if "lookback" in scaled.columns else scaled.join(
         lookbacks.select("ticker", "lookback"), "ticker")
@@ -202,7 +202,7 @@ def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
     df = df.withColumns({"_tr": has_train, "_te": has_test})
     df = df.filter((F.col("_tr") == 1) & (F.col("_te") == 1))
     return df.select("ticker", "date", "split", F.col("lookback").cast("int").alias("lookback"),
-                     "x", "target_log_returns", "close")
+                     "x", "target_log_returns", "close", *carry)
 
 
 def validation_split(sequences: DataFrame, fraction: float = VALIDATION_FRACTION) -> DataFrame:
