@@ -1,0 +1,236 @@
+"""The per-asset forecasting network, trained inside one Spark task per group.
+
+Input L x F -> bidirectional GRU (64 units each way, whole sequence) -> dropout
+0.25 -> GRU (32 units, last state) -> dropout 0.25 -> one linear output. The GRU
+applies its reset gate after the recurrent product; a squared-weight penalty of
+0.001 applies to the three GRU input kernels. Training minimises the
+direction-weighted absolute error with Nadam, in shuffled mini-batches, and keeps
+the weights of the epoch with the lowest validation loss (early stopping after
+``patience`` epochs without improvement).
+
+Everything is NumPy on one small group of rows; Spark supplies the parallelism
+(one group per ticker and ensemble member).
+"""
+
+from __future__ import annotations
+
+import io
+import zlib
+
+import numpy as np
+
+UNITS_1, UNITS_2 = 64, 32
+DROPOUT = 0.25
+L2 = 0.001
+LEARNING_RATE = 0.001
+BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
+
+
+def stable_seed(*parts) -> int:
+    """A seed that is the same in every process for the same parts."""
+    return zlib.crc32("|".join(map(str, parts)).encode()) & 0x7FFFFFFF
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _glorot(rng, fan_in, fan_out):
+    limit = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=(fan_in, fan_out))
+
+
+def _orthogonal(rng, rows, cols):
+    a = rng.standard_normal((max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if q.shape == (rows, cols) else q.T
+
+
+def init_params(n_features: int, seed: int) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    p = {}
+    for name, fin, units in (("f", n_features, UNITS_1), ("b", n_features, UNITS_1),
+                             ("g", 2 * UNITS_1, UNITS_2)):
+        p[f"{name}_W"] = _glorot(rng, fin, 3 * units)
+        p[f"{name}_U"] = _orthogonal(rng, units, 3 * units)
+        p[f"{name}_bi"] = np.zeros(3 * units)
+        p[f"{name}_br"] = np.zeros(3 * units)
+    p["d_W"] = _glorot(rng, UNITS_2, 1)[:, 0]
+    p["d_b"] = np.zeros(1)
+    return p
+
+
+def _gru_forward(x, W, U, bi, br):
+    """x: (B, T, F) -> hidden states (B, T, H) and the cache for backprop."""
+    b, t_len, _ = x.shape
+    h_units = U.shape[0]
+    h = np.zeros((b, h_units))
+    xw = x @ W + bi                                   # (B, T, 3H)
+    hs, cache = [], []
+    for t in range(t_len):
+        hu = h @ U + br
+        z = _sigmoid(xw[:, t, :h_units] + hu[:, :h_units])
+        r = _sigmoid(xw[:, t, h_units:2 * h_units] + hu[:, h_units:2 * h_units])
+        hh = hu[:, 2 * h_units:]
+        n = np.tanh(xw[:, t, 2 * h_units:] + r * hh)
+        cache.append((h, z, r, n, hh))
+        h = z * h + (1.0 - z) * n
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def _gru_backward(x, dhs, W, U, cache):
+    """Gradients of a GRU given dL/dh_t for every step (B, T, H)."""
+    b, t_len, _ = x.shape
+    h_units = U.shape[0]
+    dW, dU = np.zeros_like(W), np.zeros_like(U)
+    dbi, dbr = np.zeros(3 * h_units), np.zeros(3 * h_units)
+    dx = np.zeros_like(x)
+    dh_next = np.zeros((b, h_units))
+    for t in reversed(range(t_len)):
+        h_prev, z, r, n, hh = cache[t]
+        dh = dhs[:, t] + dh_next
+        dz = dh * (h_prev - n) * z * (1.0 - z)
+        dn = dh * (1.0 - z) * (1.0 - n * n)
+        dr = dn * hh * r * (1.0 - r)
+        dx_pre = np.concatenate([dz, dr, dn], axis=1)
+        dh_pre = np.concatenate([dz, dr, dn * r], axis=1)
+        dW += x[:, t].T @ dx_pre
+        dbi += dx_pre.sum(axis=0)
+        dU += h_prev.T @ dh_pre
+        dbr += dh_pre.sum(axis=0)
+        dx[:, t] = dx_pre @ W.T
+        dh_next = dh * z + dh_pre @ U.T
+    return dW, dU, dbi, dbr, dx
+
+
+def forward(p, x, rng=None):
+    """Predictions (B,) and, when ``rng`` is given (training), dropout masks and caches."""
+    hf, cf = _gru_forward(x, p["f_W"], p["f_U"], p["f_bi"], p["f_br"])
+    hb_rev, cb = _gru_forward(x[:, ::-1], p["b_W"], p["b_U"], p["b_bi"], p["b_br"])
+    seq = np.concatenate([hf, hb_rev[:, ::-1]], axis=2)
+    m1 = m2 = None
+    if rng is not None:
+        m1 = (rng.random(seq.shape) >= DROPOUT) / (1.0 - DROPOUT)
+        seq = seq * m1
+    hg, cg = _gru_forward(seq, p["g_W"], p["g_U"], p["g_bi"], p["g_br"])
+    last = hg[:, -1]
+    if rng is not None:
+        m2 = (rng.random(last.shape) >= DROPOUT) / (1.0 - DROPOUT)
+        last = last * m2
+    out = last @ p["d_W"] + p["d_b"][0]
+    return out, (x, cf, cb, seq, cg, hg, last, m1, m2)
+
+
+def penalty(p) -> float:
+    return L2 * sum(float(np.sum(p[k] ** 2)) for k in ("f_W", "b_W", "g_W"))
+
+
+def directional_weights(y, pred):
+    return np.where(np.sign(y) != np.sign(pred), 6.0, 1.0) * np.where(np.abs(y) > 0.01, 2.0, 1.0)
+
+
+def loss_value(p, x, y) -> float:
+    pred, _ = forward(p, x)
+    return float(np.mean(np.abs(y - pred) * directional_weights(y, pred))) + penalty(p)
+
+
+def gradients(p, x, y, rng=None):
+    """Loss and gradient of every parameter for one mini-batch."""
+    pred, (x, cf, cb, seq, cg, hg, last, m1, m2) = forward(p, x, rng)
+    w = directional_weights(y, pred)
+    loss = float(np.mean(np.abs(y - pred) * w)) + penalty(p)
+    dpred = -np.sign(y - pred) * w / len(y)
+    g = {"d_W": last.T @ dpred, "d_b": np.array([dpred.sum()])}
+    dlast = np.outer(dpred, p["d_W"])
+    if m2 is not None:
+        dlast = dlast * m2
+    dhg = np.zeros_like(hg)
+    dhg[:, -1] = dlast
+    g["g_W"], g["g_U"], g["g_bi"], g["g_br"], dseq = _gru_backward(seq, dhg, p["g_W"], p["g_U"], cg)
+    if m1 is not None:
+        dseq = dseq * m1
+    units = UNITS_1
+    g["f_W"], g["f_U"], g["f_bi"], g["f_br"], _ = _gru_backward(
+        x, dseq[:, :, :units], p["f_W"], p["f_U"], cf)
+    g["b_W"], g["b_U"], g["b_bi"], g["b_br"], _ = _gru_backward(
+        x[:, ::-1], dseq[:, ::-1, units:], p["b_W"], p["b_U"], cb)
+    for k in ("f_W", "b_W", "g_W"):
+        g[k] = g[k] + 2.0 * L2 * p[k]
+    return loss, g
+
+
+class Nadam:
+    """Adam with Nesterov momentum and the usual momentum-decay schedule."""
+
+    def __init__(self, params, lr=LEARNING_RATE):
+        self.lr, self.t, self.u_product = lr, 0, 1.0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, params, grads):
+        self.t += 1
+        t = self.t
+        u_t = BETA_1 * (1.0 - 0.5 * 0.96 ** (0.004 * t))
+        u_next = BETA_1 * (1.0 - 0.5 * 0.96 ** (0.004 * (t + 1)))
+        self.u_product *= u_t
+        for k, g in grads.items():
+            self.m[k] = BETA_1 * self.m[k] + (1.0 - BETA_1) * g
+            self.v[k] = BETA_2 * self.v[k] + (1.0 - BETA_2) * g * g
+            m_hat = (u_next * self.m[k] / (1.0 - self.u_product * u_next)
+                     + (1.0 - u_t) * g / (1.0 - self.u_product))
+            v_hat = self.v[k] / (1.0 - BETA_2 ** t)
+            params[k] = params[k] - self.lr * m_hat / (np.sqrt(v_hat) + EPSILON)
+
+
+def fit(x_fit, y_fit, x_val, y_val, seed, epochs=25, batch_size=32, patience=8):
+    """Train one network; return (best parameters, history rows, best epoch)."""
+    if len(x_fit) == 0:
+        raise ValueError("no training sequences to fit")
+    rng = np.random.default_rng(seed)
+    params = init_params(x_fit.shape[2], seed)
+    opt = Nadam(params)
+    best, best_val, best_epoch, wait = None, np.inf, 0, 0
+    history = []
+    for epoch in range(1, epochs + 1):
+        order = rng.permutation(len(x_fit))
+        losses, sizes = [], []
+        for s in range(0, len(order), batch_size):
+            idx = order[s:s + batch_size]
+            loss, grads = gradients(params, x_fit[idx], y_fit[idx], rng)
+            opt.step(params, grads)
+            losses.append(loss)
+            sizes.append(len(idx))
+        train_loss = float(np.average(losses, weights=sizes))
+        val_loss = loss_value(params, x_val, y_val) if len(x_val) else None
+        history.append((epoch, train_loss, val_loss))
+        if val_loss is None:
+            best, best_epoch = {k: v.copy() for k, v in params.items()}, epoch
+            continue
+        if val_loss < best_val:
+            best_val, best_epoch, wait = val_loss, epoch, 0
+            best = {k: v.copy() for k, v in params.items()}
+        else:
+            wait += 1
+            if wait >= patience:
+                break
+    return best, history, best_epoch
+
+
+def predict(params, x, batch_size=512) -> np.ndarray:
+    if len(x) == 0:
+        return np.zeros(0)
+    return np.concatenate([forward(params, x[s:s + batch_size])[0]
+                           for s in range(0, len(x), batch_size)])
+
+
+def to_bytes(params) -> bytes:
+    buf = io.BytesIO()
+    np.savez_compressed(buf, **params)
+    return buf.getvalue()
+
+
+def from_bytes(blob: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(blob)) as data:
+        return {k: data[k] for k in data.files}
