@@ -153,5 +153,6 @@ def run_feature_build(spark: SparkSession, bars_path: str, features_path: str) -
     rerun rewrites the same rows and never trims warm-up rows twice.
     """
     from tidemark.operators.ingest import trading_bars
-    bars = spark.read.parquet(bars_path)
+    bars = spark.read.schema("ticker string, date date, open double, high double, low double, "
+                             "close double, volume bigint").parquet(bars_path)
     write_partitioned(indicators.build_features(trading_bars(bars)), features_path)

@@ -9,28 +9,25 @@ from tidemark.operators import dataset, evaluation, forecasting, neighbors
 from tidemark.plans import stages, training_set
 from tidemark.session import new_work_dir
 from tidemark.sources.models import load_models, save_models
-from tidemark.sources.tables import write_partitioned, write_table
+from tidemark.sources.tables import write_and_read, write_table
 
 FEATURES = dataset.model_features(True)
 
 
-def _sequences(spark: SparkSession, root: str, work: str) -> DataFrame:
+def training_sequences(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Training sequences (with the stand-in base) written once and read back."""
     rows = evaluation.previous_return(
         dataset.with_lookback(training_set.model_rows(spark, root)))
     seqs = dataset.make_sequences(dataset.scaled_rows(rows, carry=("base",)), carry=("base",))
-    write_partitioned(seqs, f"{work}/sequences")
-    return spark.read.parquet(f"{work}/sequences")
+    return write_and_read(seqs, f"{work}/sequences")
 
 
 def train_models(seqs: DataFrame, work: str) -> DataFrame:
     """Train the ensemble once, store it, and return the stored rows."""
-    spark = seqs.sparkSession
-    save_models(forecasting.fit_forecasters(seqs, FEATURES), f"{work}/models")
-    return spark.read.parquet(f"{work}/models")
+    return write_and_read(forecasting.fit_forecasters(seqs, FEATURES), f"{work}/models")
 
 
-def _model_summary(models: DataFrame) -> DataFrame:
+def model_summary(models: DataFrame) -> DataFrame:
     return models.select("ticker", "member", "lookback", "features", "best_epoch", "epochs_run",
                          "status", "error", F.length("weights").alias("weight_bytes"))
 
@@ -38,18 +35,18 @@ def _model_summary(models: DataFrame) -> DataFrame:
 def fit_forecasters(spark: SparkSession, root: str) -> DataFrame:
     """Train three networks per ticker; store members, scalers and loss history."""
     work = new_work_dir(spark, "fit")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
     write_table(dataset.fit_robust_scaler(training_set.model_rows(spark, root)),
                 f"{work}/scalers")
     write_table(forecasting.loss_history(models), f"{work}/history")
-    return _model_summary(models)
+    return model_summary(models)
 
 
 def predict_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each member's predicted next-day log return for every test sequence."""
     work = new_work_dir(spark, "predict")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
     return forecasting.predict_returns(seqs.filter(F.col("split") == "test"), models)
 
@@ -70,7 +67,7 @@ def _ensemble_blend(seqs: DataFrame, models: DataFrame) -> DataFrame:
 def ensemble_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker price errors of the blended ensemble over the test period."""
     work = new_work_dir(spark, "backtest")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     return evaluation.price_errors(_ensemble_blend(seqs, train_models(seqs, work)))
 
 
@@ -81,7 +78,7 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
     comparison that shows whether the model has any skill.
     """
     work = new_work_dir(spark, "backtest")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
     scored = evaluation.price_errors(_ensemble_blend(seqs, models))
     base = evaluation.no_change_baseline(seqs).select(
@@ -92,7 +89,7 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
 def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     """Next-day close per ticker from its stored members and its newest window."""
     work = new_work_dir(spark, "forecast")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
     rows = training_set.model_rows(spark, root)
     write_table(dataset.fit_robust_scaler(rows), f"{work}/scalers")
@@ -108,7 +105,7 @@ def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
 def ticker_status(spark: SparkSession, root: str) -> DataFrame:
     """Training outcome of every listed ticker."""
     work = new_work_dir(spark, "status")
-    seqs = _sequences(spark, root, work)
+    seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
     skips = dataset.skip_reasons(stages.assets(spark, root), stages.clean_bars(spark, root),
                                  training_set.model_rows(spark, root), seqs)

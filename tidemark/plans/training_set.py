@@ -9,7 +9,7 @@ from tidemark.operators import dataset
 from tidemark.plans import stages
 from tidemark.plans.features import INDICATOR_ROWS_CTE
 from tidemark.plans.sentiment import SENTIMENT_TABLE_CTE
-from tidemark.sources.tables import write_partitioned, write_table
+from tidemark.sources.tables import write_and_read, write_table
 
 _FEATURES = dataset.MODEL_FEATURES
 _FIN = ("(contains(ticker, 'BANK') OR contains(ticker, 'FIN') OR contains(ticker, 'HDFC') "
@@ -217,11 +217,9 @@ def run_training_set(spark: SparkSession, root: str, out_dir: str) -> dict[str,
     Model rows are written once and everything else is read from that table,
     which also cuts the lineage back to the raw scans.
     """
-    write_partitioned(dataset.with_lookback(_model_rows(spark, root)), f"{out_dir}/model_rows")
-    rows = spark.read.parquet(f"{out_dir}/model_rows")
+    rows = write_and_read(dataset.with_lookback(_model_rows(spark, root)), f"{out_dir}/model_rows")
     write_table(dataset.fit_robust_scaler(rows), f"{out_dir}/scalers")
-    write_partitioned(dataset.make_sequences(dataset.scaled_rows(rows)), f"{out_dir}/sequences")
-    seqs = spark.read.parquet(f"{out_dir}/sequences")
+    seqs = write_and_read(dataset.make_sequences(dataset.scaled_rows(rows)), f"{out_dir}/sequences")
     skips = dataset.skip_reasons(stages.assets(spark, root), stages.clean_bars(spark, root),
                                  rows, seqs).filter(F.col("reason").isNotNull())
     write_table(skips, f"{out_dir}/skipped_tickers")

@@ -65,3 +65,16 @@ def write_partitioned(df: DataFrame, path: str, column: str = "ticker",
     (df.repartition(column).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).format(fmt).save(path))
+
+
+def write_and_read(df: DataFrame, path: str, column: str | None = "ticker") -> DataFrame:
+    """Write ``df`` (partitioned by ``column`` when given) and read it back.
+
+    Reading back with the written schema keeps partition values as written
+    (no type inference), and the written copy cuts the lineage to the inputs.
+    """
+    if column:
+        write_partitioned(df, path, column)
+    else:
+        write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
