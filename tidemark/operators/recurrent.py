@@ -47,7 +47,7 @@ def _orthogonal(rng, rows, cols):
     return q if q.shape == (rows, cols) else q.T
 
 
-def init_params(n_features: int, seed: int) -> dict[str, np.ndarray]:
+def init_params(n_features: int, seed: int, dtype=np.float64) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     p = {}
     for name, fin, units in (("f", n_features, UNITS_1), ("b", n_features, UNITS_1),
@@ -58,69 +58,87 @@ def init_params(n_features: int, seed: int) -> dict[str, np.ndarray]:
         p[f"{name}_br"] = np.zeros(3 * units)
     p["d_W"] = _glorot(rng, UNITS_2, 1)[:, 0]
     p["d_b"] = np.zeros(1)
-    return p
+    return {k: v.astype(dtype) for k, v in p.items()}
 
 
 def _gru_forward(x, W, U, bi, br):
-    """x: (B, T, F) -> hidden states (B, T, H) and the cache for backprop."""
-    b, t_len, _ = x.shape
-    h_units = U.shape[0]
-    h = np.zeros((b, h_units))
-    xw = x @ W + bi                                   # (B, T, 3H)
-    hs, cache = [], []
+    """GRUs over ``D`` directions at once.
+
+    x: (D, B, T, F); W: (D, F, 3H); U: (D, H, 3H); biases (D, 3H).
+    Returns hidden states (D, B, T, H) and the cache for backprop.
+    """
+    d, b, t_len, _ = x.shape
+    hu_n = U.shape[1]
+    h = np.zeros((d, b, hu_n), dtype=x.dtype)
+    xw = np.matmul(x, W[:, None]) + bi[:, None, None, :]          # (D, B, T, 3H)
+    hs = np.empty((d, b, t_len, hu_n), dtype=x.dtype)
+    cache = []
     for t in range(t_len):
-        hu = h @ U + br
-        z = _sigmoid(xw[:, t, :h_units] + hu[:, :h_units])
-        r = _sigmoid(xw[:, t, h_units:2 * h_units] + hu[:, h_units:2 * h_units])
-        hh = hu[:, 2 * h_units:]
-        n = np.tanh(xw[:, t, 2 * h_units:] + r * hh)
+        hu = np.matmul(h, U) + br[:, None, :]
+        zr = _sigmoid(xw[:, :, t, :2 * hu_n] + hu[..., :2 * hu_n])
+        z, r = zr[..., :hu_n], zr[..., hu_n:]
+        hh = hu[..., 2 * hu_n:]
+        n = np.tanh(xw[:, :, t, 2 * hu_n:] + r * hh)
         cache.append((h, z, r, n, hh))
-        h = z * h + (1.0 - z) * n
-        hs.append(h)
-    return np.stack(hs, axis=1), cache
+        h = n + z * (h - n)
+        hs[:, :, t] = h
+    return hs, cache
 
 
 def _gru_backward(x, dhs, W, U, cache):
-    """Gradients of a GRU given dL/dh_t for every step (B, T, H)."""
-    b, t_len, _ = x.shape
-    h_units = U.shape[0]
-    dW, dU = np.zeros_like(W), np.zeros_like(U)
-    dbi, dbr = np.zeros(3 * h_units), np.zeros(3 * h_units)
-    dx = np.zeros_like(x)
-    dh_next = np.zeros((b, h_units))
+    """Gradients of :func:`_gru_forward` given dL/dh_t for every step (D, B, T, H)."""
+    d, b, t_len, f = x.shape
+    hu_n = U.shape[1]
+    dx_pre = np.empty((d, b, t_len, 3 * hu_n), dtype=x.dtype)
+    dh_pre = np.empty((d, b, t_len, 3 * hu_n), dtype=x.dtype)
+    h_prev_all = np.empty((d, b, t_len, hu_n), dtype=x.dtype)
+    dh_next = np.zeros((d, b, hu_n), dtype=x.dtype)
+    u_t = np.swapaxes(U, 1, 2)
     for t in reversed(range(t_len)):
         h_prev, z, r, n, hh = cache[t]
-        dh = dhs[:, t] + dh_next
+        dh = dhs[:, :, t] + dh_next
         dz = dh * (h_prev - n) * z * (1.0 - z)
         dn = dh * (1.0 - z) * (1.0 - n * n)
         dr = dn * hh * r * (1.0 - r)
-        dx_pre = np.concatenate([dz, dr, dn], axis=1)
-        dh_pre = np.concatenate([dz, dr, dn * r], axis=1)
-        dW += x[:, t].T @ dx_pre
-        dbi += dx_pre.sum(axis=0)
-        dU += h_prev.T @ dh_pre
-        dbr += dh_pre.sum(axis=0)
-        dx[:, t] = dx_pre @ W.T
-        dh_next = dh * z + dh_pre @ U.T
-    return dW, dU, dbi, dbr, dx
+        dx_pre[:, :, t, :hu_n] = dz
+        dx_pre[:, :, t, hu_n:2 * hu_n] = dr
+        dx_pre[:, :, t, 2 * hu_n:] = dn
+        dhp = dh_pre[:, :, t]
+        dhp[..., :2 * hu_n] = dx_pre[:, :, t, :2 * hu_n]
+        dhp[..., 2 * hu_n:] = dn * r
+        h_prev_all[:, :, t] = h_prev
+        dh_next = dh * z + np.matmul(dhp, u_t)
+    flat_x = x.reshape(d, b * t_len, f)
+    flat_dx = dx_pre.reshape(d, b * t_len, 3 * hu_n)
+    flat_dh = dh_pre.reshape(d, b * t_len, 3 * hu_n)
+    dW = np.matmul(np.swapaxes(flat_x, 1, 2), flat_dx)
+    dU = np.matmul(np.swapaxes(h_prev_all.reshape(d, b * t_len, hu_n), 1, 2), flat_dh)
+    dx = np.matmul(dx_pre, np.swapaxes(W, 1, 2)[:, None])
+    return dW, dU, flat_dx.sum(axis=1), flat_dh.sum(axis=1), dx
+
+
+def _stack(p, names, part):
+    return np.stack([p[f"{n}_{part}"] for n in names])
 
 
 def forward(p, x, rng=None):
     """Predictions (B,) and, when ``rng`` is given (training), dropout masks and caches."""
-    hf, cf = _gru_forward(x, p["f_W"], p["f_U"], p["f_bi"], p["f_br"])
-    hb_rev, cb = _gru_forward(x[:, ::-1], p["b_W"], p["b_U"], p["b_bi"], p["b_br"])
-    seq = np.concatenate([hf, hb_rev[:, ::-1]], axis=2)
+    both = np.stack([x, x[:, ::-1]])                              # forward, reversed
+    hs, c1 = _gru_forward(both, _stack(p, "fb", "W"), _stack(p, "fb", "U"),
+                          _stack(p, "fb", "bi"), _stack(p, "fb", "br"))
+    seq = np.concatenate([hs[0], hs[1][:, ::-1]], axis=2)
     m1 = m2 = None
     if rng is not None:
-        m1 = (rng.random(seq.shape) >= DROPOUT) / (1.0 - DROPOUT)
+        m1 = ((rng.random(seq.shape) >= DROPOUT) / (1.0 - DROPOUT)).astype(seq.dtype)
         seq = seq * m1
-    hg, cg = _gru_forward(seq, p["g_W"], p["g_U"], p["g_bi"], p["g_br"])
-    last = hg[:, -1]
+    hg, cg = _gru_forward(seq[None], p["g_W"][None], p["g_U"][None], p["g_bi"][None],
+                          p["g_br"][None])
+    last = hg[0, :, -1]
     if rng is not None:
-        m2 = (rng.random(last.shape) >= DROPOUT) / (1.0 - DROPOUT)
+        m2 = ((rng.random(last.shape) >= DROPOUT) / (1.0 - DROPOUT)).astype(last.dtype)
         last = last * m2
     out = last @ p["d_W"] + p["d_b"][0]
-    return out, (x, cf, cb, seq, cg, hg, last, m1, m2)
+    return out, (both, c1, seq, cg, hg, last, m1, m2)
 
 
 def penalty(p) -> float:
@@ -138,24 +156,26 @@ def loss_value(p, x, y) -> float:
 
 def gradients(p, x, y, rng=None):
     """Loss and gradient of every parameter for one mini-batch."""
-    pred, (x, cf, cb, seq, cg, hg, last, m1, m2) = forward(p, x, rng)
+    pred, (both, c1, seq, cg, hg, last, m1, m2) = forward(p, x, rng)
     w = directional_weights(y, pred)
     loss = float(np.mean(np.abs(y - pred) * w)) + penalty(p)
-    dpred = -np.sign(y - pred) * w / len(y)
+    dpred = (-np.sign(y - pred) * w / len(y)).astype(pred.dtype)
     g = {"d_W": last.T @ dpred, "d_b": np.array([dpred.sum()])}
     dlast = np.outer(dpred, p["d_W"])
     if m2 is not None:
         dlast = dlast * m2
     dhg = np.zeros_like(hg)
-    dhg[:, -1] = dlast
-    g["g_W"], g["g_U"], g["g_bi"], g["g_br"], dseq = _gru_backward(seq, dhg, p["g_W"], p["g_U"], cg)
+    dhg[0, :, -1] = dlast
+    dW, dU, dbi, dbr, dseq = _gru_backward(seq[None], dhg, p["g_W"][None], p["g_U"][None], cg)
+    g["g_W"], g["g_U"], g["g_bi"], g["g_br"] = dW[0], dU[0], dbi[0], dbr[0]
+    dseq = dseq[0]
     if m1 is not None:
         dseq = dseq * m1
     units = UNITS_1
-    g["f_W"], g["f_U"], g["f_bi"], g["f_br"], _ = _gru_backward(
-        x, dseq[:, :, :units], p["f_W"], p["f_U"], cf)
-    g["b_W"], g["b_U"], g["b_bi"], g["b_br"], _ = _gru_backward(
-        x[:, ::-1], dseq[:, ::-1, units:], p["b_W"], p["b_U"], cb)
+    dhs = np.stack([dseq[:, :, :units], dseq[:, ::-1, units:]])
+    dW, dU, dbi, dbr, _ = _gru_backward(both, dhs, _stack(p, "fb", "W"), _stack(p, "fb", "U"), c1)
+    for i, name in enumerate("fb"):
+        g[f"{name}_W"], g[f"{name}_U"], g[f"{name}_bi"], g[f"{name}_br"] = dW[i], dU[i], dbi[i], dbr[i]
     for k in ("f_W", "b_W", "g_W"):
         g[k] = g[k] + 2.0 * L2 * p[k]
     return loss, g
@@ -184,12 +204,18 @@ class Nadam:
             params[k] = params[k] - self.lr * m_hat / (np.sqrt(v_hat) + EPSILON)
 
 
-def fit(x_fit, y_fit, x_val, y_val, seed, epochs=25, batch_size=32, patience=8):
-    """Train one network; return (best parameters, history rows, best epoch)."""
+def fit(x_fit, y_fit, x_val, y_val, seed, epochs=25, batch_size=32, patience=8,
+        dtype=np.float32):
+    """Train one network; return (best parameters, history rows, best epoch).
+
+    Training runs in single precision, as network frameworks do by default.
+    """
     if len(x_fit) == 0:
         raise ValueError("no training sequences to fit")
+    x_fit, y_fit = x_fit.astype(dtype), y_fit.astype(dtype)
+    x_val, y_val = x_val.astype(dtype), y_val.astype(dtype)
     rng = np.random.default_rng(seed)
-    params = init_params(x_fit.shape[2], seed)
+    params = init_params(x_fit.shape[2], seed, dtype)
     opt = Nadam(params)
     best, best_val, best_epoch, wait = None, np.inf, 0, 0
     history = []
@@ -221,8 +247,9 @@ def fit(x_fit, y_fit, x_val, y_val, seed, epochs=25, batch_size=32, patience=8):
 def predict(params, x, batch_size=512) -> np.ndarray:
     if len(x) == 0:
         return np.zeros(0)
-    return np.concatenate([forward(params, x[s:s + batch_size])[0]
-                           for s in range(0, len(x), batch_size)])
+    dtype = params["d_W"].dtype
+    return np.concatenate([forward(params, x[s:s + batch_size].astype(dtype))[0]
+                           for s in range(0, len(x), batch_size)]).astype(np.float64)
 
 
 def to_bytes(params) -> bytes:

@@ -16,8 +16,14 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Python tasks run one per core; each keeps its linear algebra single-threaded.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
 }
 
+SINGLE_THREAD_MATH = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
+
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
                   shuffle_partitions: int | None = None,
@@ -26,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
     On a cluster leave ``master`` unset so that spark-submit decides it.
     """
+    for var in SINGLE_THREAD_MATH:   # inherited by local-mode Python workers
+        os.environ.setdefault(var, "1")
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
