@@ -49,31 +49,35 @@ def _exact_neighbors(train_x, test_x, k):
     return np.vstack(order), np.vstack(dist)
 
 
-def _approx_neighbors(train_x, test_x, k, tables=8, bits=6, seed=7):
-    """Random-hyperplane LSH candidates, re-ranked by exact distance.
+def _signatures(x: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """64-bit sign signatures (SimHash) of the rows of ``x``."""
+    bits = (x @ planes) > 0                                     # (n, 64)
+    return np.packbits(bits, axis=1).view(">u8").ravel()
 
-    A training window is a candidate when it shares a bucket with the test
-    window in any of ``tables`` hash tables; when fewer than ``k`` candidates
-    exist the test window falls back to the exact search, so every row gets k
-    distinct neighbours with exact distances.
+
+def _approx_neighbors(train_x, test_x, k, candidates_per_neighbor=5, seed=7):
+    """SimHash shortlist, re-ranked by exact distance.
+
+    The Hamming distance between 64-bit sign signatures estimates the angle
+    between two windows at the cost of one XOR and a popcount. The
+    ``candidates_per_neighbor * k`` training windows closest in that estimate
+    are re-ranked by exact cosine distance, so returned distances are exact and
+    every test window gets k distinct neighbours.
     """
     rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, train_x.shape[1], bits))
-    weights = 1 << np.arange(bits)
-    tr_codes = [((train_x @ planes[t]) > 0) @ weights for t in range(tables)]
-    te_codes = [((test_x @ planes[t]) > 0) @ weights for t in range(tables)]
+    planes = rng.standard_normal((train_x.shape[1], 64))
+    tr_sig, te_sig = _signatures(train_x, planes), _signatures(test_x, planes)
+    shortlist = min(len(train_x), candidates_per_neighbor * k)
     order = np.empty((len(test_x), k), dtype=np.int64)
     dist = np.empty((len(test_x), k))
-    for i in range(len(test_x)):
-        mask = np.zeros(len(train_x), dtype=bool)
-        for t in range(tables):
-            mask |= tr_codes[t] == te_codes[t][i]
-        cand = np.flatnonzero(mask)
-        if len(cand) < k:
-            cand = np.arange(len(train_x))
-        d = cosine_distances(test_x[i:i + 1], train_x[cand])[0]
-        pick = np.argsort(d, kind="stable")[:k]
-        order[i], dist[i] = cand[pick], d[pick]
+    for s in range(0, len(test_x), TEST_BLOCK):
+        ham = np.bitwise_count(te_sig[s:s + TEST_BLOCK, None] ^ tr_sig[None, :])
+        cand = np.argsort(ham, axis=1, kind="stable")[:, :shortlist]
+        for i, row in enumerate(cand, start=s):
+            d = cosine_distances(test_x[i:i + 1], train_x[row])[0]
+            # order by (distance, date): candidate positions are date-ordered indices
+            pick = np.lexsort((row, d))[:k]
+            order[i], dist[i] = row[pick], d[pick]
     return order, dist
 
 

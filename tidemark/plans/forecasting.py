@@ -91,11 +91,10 @@ def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "forecast")
     seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
-    rows = training_set.model_rows(spark, root)
-    write_table(dataset.fit_robust_scaler(rows), f"{work}/scalers")
-    scalers = spark.read.parquet(f"{work}/scalers")
-    joined = dataset.join_sentiment(stages.features(spark, root),
-                                    stages.daily_sentiment_features(spark, root))
+    feats, daily = stages.features(spark, root), stages.daily_sentiment_features(spark, root)
+    rows = dataset.model_rows(feats, daily)
+    scalers = write_and_read(dataset.fit_robust_scaler(rows), f"{work}/scalers", None)
+    joined = dataset.join_sentiment(feats, daily)
     latest = dataset.latest_sequence(joined, scalers, dataset.ticker_lookback(rows))
     write_table(forecasting.forecast_gaps(stages.assets(spark, root), latest, models, scalers),
                 f"{work}/forecast_gaps")

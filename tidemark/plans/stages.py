@@ -45,4 +45,9 @@ def scored_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sentiment_features(spark: SparkSession, root: str) -> DataFrame:
-    return sentiment.build_sentiment(headlines(spark, root), lexicon(spark, root))
+    """The daily sentiment table, checkpointed: it is small (one row per day), is
+    joined into several later steps, and its build runs a few driver-side checks
+    that should happen once."""
+    from tidemark.session import shared_root
+    shared_root(spark)
+    return sentiment.build_sentiment(headlines(spark, root), lexicon(spark, root)).checkpoint()
