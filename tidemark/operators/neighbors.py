@@ -49,29 +49,32 @@ def _exact_neighbors(train_x, test_x, k):
     return np.vstack(order), np.vstack(dist)
 
 
+SIGNATURE_BITS = 256
+
+
 def _signatures(x: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """64-bit sign signatures (SimHash) of the rows of ``x``."""
-    bits = (x @ planes) > 0                                     # (n, 64)
-    return np.packbits(bits, axis=1).view(">u8").ravel()
+    """Sign signatures (SimHash) of the rows of ``x``, as (n, bits / 64) words."""
+    bits = (x @ planes) > 0
+    return np.packbits(bits, axis=1).view(">u8")
 
 
-def _approx_neighbors(train_x, test_x, k, candidates_per_neighbor=5, seed=7):
+def _approx_neighbors(train_x, test_x, k, candidates_per_neighbor=10, seed=7):
     """SimHash shortlist, re-ranked by exact distance.
 
-    The Hamming distance between 64-bit sign signatures estimates the angle
+    The Hamming distance between 256-bit sign signatures estimates the angle
     between two windows at the cost of one XOR and a popcount. The
     ``candidates_per_neighbor * k`` training windows closest in that estimate
     are re-ranked by exact cosine distance, so returned distances are exact and
     every test window gets k distinct neighbours.
     """
     rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((train_x.shape[1], 64))
+    planes = rng.standard_normal((train_x.shape[1], SIGNATURE_BITS))
     tr_sig, te_sig = _signatures(train_x, planes), _signatures(test_x, planes)
     shortlist = min(len(train_x), candidates_per_neighbor * k)
     order = np.empty((len(test_x), k), dtype=np.int64)
     dist = np.empty((len(test_x), k))
     for s in range(0, len(test_x), TEST_BLOCK):
-        ham = np.bitwise_count(te_sig[s:s + TEST_BLOCK, None] ^ tr_sig[None, :])
+        ham = np.bitwise_count(te_sig[s:s + TEST_BLOCK, None] ^ tr_sig[None]).sum(axis=2)
         cand = np.argsort(ham, axis=1, kind="stable")[:, :shortlist]
         for i, row in enumerate(cand, start=s):
             d = cosine_distances(test_x[i:i + 1], train_x[row])[0]
