@@ -8,8 +8,6 @@ ordered as a whole for the trend columns.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +33,25 @@ SENTIMENT_COLUMNS = ["date", "daily_sentiment_score", "sentiment_volatility", "n
                      "sentiment_ma_5", "sentiment_momentum", "news_volume_ma"]
 
 
-def keyword_pattern(keywords=FINANCE_KEYWORDS) -> str:
-    """Case-insensitive alternation of literal keywords (no word boundaries)."""
-    quoted = [r"\Q" + k + r"\E" if r"\E" not in k else re.escape(k) for k in keywords]
-    return "(?iu)(" + "|".join(quoted) + ")"
+def keyword_match(title: Column, keywords=FINANCE_KEYWORDS) -> Column:
+    """True when the lower-cased title contains any lower-cased keyword."""
+    lowered = F.lower(title)
+    cond = None
+    for k in dict.fromkeys(k.lower() for k in keywords):
+        hit = lowered.contains(F.lit(k))
+        cond = hit if cond is None else cond | hit
+    return F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(False)
 
 
 def filter_headlines(raw: DataFrame, keywords=FINANCE_KEYWORDS) -> DataFrame:
     """Finance headlines with their parsed publication day.
 
-    A keyword may sit inside a longer word ("Turbine" matches RBI). NULL titles
-    never match; repeated titles are all kept; text is not altered.
+    A keyword may sit inside a longer word ("Turbine" matches RBI); case is
+    ignored by comparing lower-cased text. NULL titles never match; repeated
+    titles are all kept; text is not altered.
     """
     title = F.col("headline_text").cast("string")
-    return (raw.filter(title.rlike(keyword_pattern(keywords)))
+    return (raw.filter(keyword_match(title, keywords))
             .select("headline_id", news_date("publish_date").alias("date"),
                     title.alias("title"), "headline_category"))
 
@@ -68,11 +71,11 @@ def _cut_within_day(rows: DataFrame, keep: int, buckets: int = 1024,
     that holds it. Only bucket counts reach the driver; no task ever holds more
     than ``small`` rows for the final ordering.
     """
-    lo_id, hi_id = rows.agg(F.min("headline_id"), F.max("headline_id")).first()
+    lo_id, hi_id, size = rows.agg(F.min("headline_id"), F.max("headline_id"),
+                                  F.count(F.lit(1))).first()
     taken = None
     while True:
         band = rows.filter(F.col("headline_id").between(lo_id, hi_id))
-        size = band.count()
         if size <= small or hi_id - lo_id < buckets:
             top = band.orderBy(F.col("headline_id").desc()).limit(keep)
             return top if taken is None else taken.unionByName(top)
@@ -88,11 +91,15 @@ def _cut_within_day(rows: DataFrame, keep: int, buckets: int = 1024,
                     .filter(F.col("headline_id") <= hi_id)
                 taken = whole if taken is None else taken.unionByName(whole)
                 keep -= above
-                lo_id, hi_id = b_lo, b_hi
+                lo_id, hi_id, size = b_lo, b_hi, row["count"]
                 break
             above += row["count"]
 
 
+def per_day_counts(filtered: DataFrame) -> DataFrame:
+    return filtered.groupBy("date").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def latest_headlines(filtered: DataFrame, n: int | None = LATEST_HEADLINES) -> DataFrame:
     """The last ``n`` headlines ordered by day (undated last) then headline_id.
 
@@ -102,7 +109,7 @@ def latest_headlines(filtered: DataFrame, n: int | None = LATEST_HEADLINES) -> D
     """
     if n is None:
         return filtered
-    counts = filtered.groupBy("date").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = per_day_counts(filtered)
     newest_first = Window.orderBy(F.col("date").desc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = (counts.withColumn("through", F.sum("cnt").over(newest_first))
@@ -220,9 +227,15 @@ def sentiment_trend(daily: DataFrame, n: int = 5) -> DataFrame:
     return df.withColumns(filled).select(*SENTIMENT_COLUMNS)
 
 
+def sentiment_from_filtered(filtered: DataFrame, lexicon: DataFrame,
+                            n: int | None = LATEST_HEADLINES) -> DataFrame:
+    """Finance headlines -> daily sentiment feature table (latest n, score, trend, fill)."""
+    require_rows(filtered, "no headline matches a keyword")
+    latest = latest_headlines(filtered, n)
+    return sentiment_trend(daily_sentiment_stats(score_headlines_lexicon(latest, lexicon)))
+
+
 def build_sentiment(raw: DataFrame, lexicon: DataFrame, n: int | None = LATEST_HEADLINES,
                     keywords=FINANCE_KEYWORDS) -> DataFrame:
     """Raw headlines -> daily sentiment feature table (filter, latest n, score, trend, fill)."""
-    filtered = require_rows(filter_headlines(raw, keywords), "no headline matches a keyword")
-    latest = latest_headlines(filtered, n)
-    return sentiment_trend(daily_sentiment_stats(score_headlines_lexicon(latest, lexicon)))
+    return sentiment_from_filtered(filter_headlines(raw, keywords), lexicon, n)

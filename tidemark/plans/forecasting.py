@@ -91,8 +91,9 @@ def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "forecast")
     seqs = training_sequences(spark, root, work)
     models = train_models(seqs, work)
-    feats, daily = stages.features(spark, root), stages.daily_sentiment_features(spark, root)
-    rows = dataset.model_rows(feats, daily)
+    feats = stages.reused(stages.features(spark, root))
+    daily = stages.daily_sentiment_features(spark, root)
+    rows = stages.reused(dataset.model_rows(feats, daily))
     scalers = write_and_read(dataset.fit_robust_scaler(rows), f"{work}/scalers", None)
     joined = dataset.join_sentiment(feats, daily)
     latest = dataset.latest_sequence(joined, scalers, dataset.ticker_lookback(rows))

@@ -45,9 +45,24 @@ def scored_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sentiment_features(spark: SparkSession, root: str) -> DataFrame:
-    """The daily sentiment table, checkpointed: it is small (one row per day), is
-    joined into several later steps, and its build runs a few driver-side checks
-    that should happen once."""
-    from tidemark.session import shared_root
-    shared_root(spark)
-    return sentiment.build_sentiment(headlines(spark, root), lexicon(spark, root)).checkpoint()
+    """The daily sentiment table, written once: it is small (one row per day), is
+    joined into several later steps, and its build runs driver-side checks that
+    should happen once."""
+    # The filtered headlines are read by the per-day counts, the cut and the
+    # scoring; keeping them for the duration of the build saves two scans.
+    filtered = filtered_headlines(spark, root).persist()
+    try:
+        return reused(sentiment.sentiment_from_filtered(filtered, lexicon(spark, root)), None)
+    finally:
+        filtered.unpersist()
+
+
+def reused(df: DataFrame, partition_col: str | None = "ticker") -> DataFrame:
+    """Write a frame that several later steps read, once, and read it back.
+
+    The table goes to a fresh folder under the shared checkpoint root, which
+    also cuts the lineage to the raw scans.
+    """
+    from tidemark.session import new_work_dir
+    from tidemark.sources.tables import write_and_read
+    return write_and_read(df, new_work_dir(df.sparkSession, "stage"), partition_col)

@@ -205,8 +205,8 @@ def validation_split(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's newest scaled window, for next-day serving."""
-    feats, daily = _features(spark, root), _sentiment(spark, root)
-    rows = dataset.model_rows(feats, daily)
+    feats, daily = stages.reused(_features(spark, root)), _sentiment(spark, root)
+    rows = stages.reused(dataset.model_rows(feats, daily))
     joined = dataset.join_sentiment(feats, daily)
     return dataset.latest_sequence(joined, dataset.fit_robust_scaler(rows),
                                    dataset.ticker_lookback(rows))
