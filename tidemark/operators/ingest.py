@@ -113,3 +113,9 @@ def classify_assets(assets: DataFrame) -> DataFrame:
     return assets.select("ticker", "asset_class",
                          is_fund_name("ticker").alias("name_etf"),
                          is_financial_name("ticker").alias("name_financial"))
+
+
+def asset_universe(equities: DataFrame, funds: DataFrame) -> DataFrame:
+    """The listed universe from two ticker lists, each row tagged with its class."""
+    return (equities.select("ticker", F.lit("equity").alias("asset_class"))
+            .unionByName(funds.select("ticker", F.lit("etf").alias("asset_class"))))

@@ -1,0 +1,66 @@
+"""Headline scoring with a pretrained sequence classifier exported to ONNX.
+
+The caller supplies a folder, readable by every executor, holding ``model.onnx``
+(inputs ``input_ids`` and ``attention_mask``, output logits), ``tokenizer.json``
+and ``labels.txt`` (one label per logit, e.g. positive / negative / neutral). Each
+task loads the model once and scores Arrow batches of titles in slices of
+``batch_size``, padded and truncated to ``max_length`` tokens; the top label and
+its softmax probability are kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import signed_sentiment
+
+BATCH_SIZE = 128
+MAX_LENGTH = 64
+
+
+def _scorer(model_dir: str, batch_size: int, max_length: int):
+    def score(titles: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        tok.enable_truncation(max_length)
+        tok.enable_padding(length=max_length)
+        with open(f"{model_dir}/labels.txt", encoding="utf-8") as fh:
+            labels = [ln.strip() for ln in fh if ln.strip()]
+        opts = onnxruntime.SessionOptions()
+        opts.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", opts)
+        for batch in titles:
+            texts = ["" if t is None else str(t) for t in batch]
+            out_label, out_score = [], []
+            for s in range(0, len(texts), batch_size):
+                enc = tok.encode_batch(texts[s:s + batch_size])
+                ids = np.array([e.ids for e in enc], dtype=np.int64)
+                mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+                logits = session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
+                z = np.exp(logits - logits.max(axis=1, keepdims=True))
+                prob = z / z.sum(axis=1, keepdims=True)
+                top = prob.argmax(axis=1)
+                out_label += [labels[i] for i in top]
+                out_score += prob[np.arange(len(top)), top].tolist()
+            yield pd.DataFrame({"label": out_label, "score": out_score})
+
+    return F.pandas_udf(score, "label string, score double")
+
+
+def score_headlines_pretrained(headlines: DataFrame, model_dir: str,
+                               batch_size: int = BATCH_SIZE,
+                               max_length: int = MAX_LENGTH) -> DataFrame:
+    """Label, confidence and signed score of each headline from the pretrained model."""
+    udf = _scorer(model_dir, batch_size, max_length)
+    scored = headlines.withColumn("_s", udf(F.col("title")))
+    return scored.select("headline_id", "date", F.col("_s.label").alias("label"),
+                         F.col("_s.score").alias("score"),
+                         signed_sentiment(F.col("_s.label"), F.col("_s.score"))
+                         .alias("sentiment_score"))

@@ -34,3 +34,21 @@ def write_bar_csvs(df: DataFrame, folder: str) -> None:
     (df.repartition("ticker").write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").option("header", True)
        .partitionBy("ticker").csv(folder))
+
+
+def read_metrics_files(spark: SparkSession, root: str) -> DataFrame:
+    """Search a folder tree for CSV results files whose name mentions metrics.
+
+    The name test ignores case. Every matching file is read with its path, and
+    the latest (greatest path) is chosen by the report operators. No match is an
+    error.
+    """
+    df = (spark.read.option("header", True).option("recursiveFileLookup", True)
+          .option("pathGlobFilter", "*.[cC][sS][vV]")
+          .schema("ticker string, mape double, rmse double, mae double, r2_score double")
+          .csv(root)
+          .withColumn("file_path", F.col("_metadata.file_path")))
+    named = df.filter(F.lower(F.substring_index("file_path", "/", -1)).contains("metrics"))
+    if named.isEmpty():
+        raise FileNotFoundError(f"no results file whose name contains 'metrics' under {root}")
+    return named.select("file_path", "ticker", "mape", "rmse", "mae", "r2_score")
