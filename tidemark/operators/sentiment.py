@@ -26,8 +26,10 @@ LATEST_HEADLINES = 30000
 NO_MATCH_LABEL, NO_MATCH_SCORE = "neutral", 0.7
 
 # Lexicons up to this many terms are compiled into one expression; larger ones
-# are matched with an Aho-Corasick automaton inside Arrow batches.
+# are matched with an Aho-Corasick automaton inside Arrow batches, up to the
+# broadcast bound below (a few tens of MB of terms).
 MAX_INLINE_TERMS = 2000
+MAX_BROADCAST_TERMS = 1_000_000
 
 SENTIMENT_COLUMNS = ["date", "daily_sentiment_score", "sentiment_volatility", "news_volume",
                      "sentiment_ma_5", "sentiment_momentum", "news_volume_ma"]
@@ -146,6 +148,10 @@ def _inline_scorer(terms: list) -> Column:
 def _automaton_scores(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lexicon matching for large lexicons: Aho-Corasick over Arrow batches."""
     import ahocorasick
+    size = lexicon.count()
+    if size > MAX_BROADCAST_TERMS:
+        raise ValueError(f"lexicon of {size} terms exceeds the broadcast bound "
+                         f"{MAX_BROADCAST_TERMS}")
     terms = [(r["term"], r["label"], float(r["score"]))
              for r in lexicon.select(F.lower("term").alias("term"), "label", "score")
              .toLocalIterator()]
