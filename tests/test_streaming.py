@@ -66,3 +66,28 @@ def test_sentiment_stream_matches_batch_stats(spark, tmp_path):
     got = read_daily(spark, out).collect()
     want = sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root)).collect()
     assert normalized(got, 9) == normalized(want, 9)
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    from tidemark.streaming.bars import upsert_bars
+    from tidemark.streaming.sentiment import upsert_sentiment
+    root = data_dir("sf0.001")
+    raw_bars = spark.read.parquet(os.path.join(root, "price_bars.parquet"))
+    assets = stages.assets(spark, root)
+    bars_path, staging = str(tmp_path / "bars"), str(tmp_path / "staging")
+    upsert_bars(raw_bars, 0, assets, bars_path, staging)
+    once = normalized(read_bars(spark, bars_path).collect())
+    upsert_bars(raw_bars, 0, assets, bars_path, staging)      # replay of the same batch
+    upsert_bars(raw_bars, 1, assets, bars_path, staging)      # the same rows delivered again
+    assert normalized(read_bars(spark, bars_path).collect()) == once
+
+    heads = spark.read.parquet(os.path.join(root, "headlines.parquet"))
+    lex = stages.lexicon(spark, root)
+    out = tmp_path / "s"
+    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"))
+    first = normalized(read_daily(spark, str(out)).collect(), 9)
+    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"))
+    upsert_sentiment(heads, 1, lex, str(out / "scored_headlines"), str(out / "daily"))
+    assert normalized(read_daily(spark, str(out)).collect(), 9) == first
+    want = sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root)).collect()
+    assert first == normalized(want, 9)

@@ -9,8 +9,7 @@ from tidemark.operators.sentiment import (daily_sentiment_stats, filter_headline
                                           score_headlines_lexicon)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
-from tidemark.streaming.merge import (merge_partitions, overwrite_partitions, path_exists,
-                                      read_stream)
+from tidemark.streaming.merge import overwrite_partitions, path_exists, read_stream
 
 
 def _one_per_headline(rows: DataFrame) -> DataFrame:
@@ -19,23 +18,47 @@ def _one_per_headline(rows: DataFrame) -> DataFrame:
             .select("month", "date", "headline_id", "k.label", "k.score", "k.sentiment_score"))
 
 
+SCORED_SCHEMA = ("date date, headline_id bigint, label string, score double, "
+                 "sentiment_score double, month string")
+
+
 def upsert_sentiment(raw_batch: DataFrame, batch_id: int, lexicon: DataFrame, scored_path: str,
-                     daily_path: str, staging_path: str) -> None:
-    """Merge a micro-batch of headlines into the scored-headline and daily tables.
+                     daily_path: str) -> None:
+    """Add a micro-batch of headlines to the scored-headline and daily tables.
 
-    Scored headlines are stored by publication month with one row per
-    headline_id, so a headline delivered twice counts once. The daily statistics
-    of every month the batch touches are recomputed from that month's stored
-    rows, which makes a late headline count no matter how late it arrives.
+    Scored headlines are stored by publication month, one row per headline_id:
+    a batch appends only ids not stored yet (an anti-join against the touched
+    months' ids), so a headline delivered twice, or a replayed batch, adds
+    nothing. The daily statistics of every touched month are then recomputed
+    from the stored rows (three columns read), so a late headline counts no
+    matter how late it arrives, and a replay rewrites the same rows.
     """
-    scored = score_headlines_lexicon(filter_headlines(raw_batch), lexicon) \
-        .filter(F.col("date").isNotNull()).withColumn("month", F.date_format("date", "yyyy-MM"))
-    merged = merge_partitions(_one_per_headline(scored), batch_id, scored_path,
-                              f"{staging_path}/scored", "month", _one_per_headline)
-    # ``merged`` is read from the batch's staging slot and holds every stored
-    # headline of the touched months, so the replacement day rows are complete.
-    daily = daily_sentiment_stats(merged).withColumn("month", F.date_format("date", "yyyy-MM"))
-    overwrite_partitions(daily, daily_path, "month")
+    spark = raw_batch.sparkSession
+    scored = (score_headlines_lexicon(filter_headlines(raw_batch), lexicon)
+              .filter(F.col("date").isNotNull())
+              .withColumn("month", F.date_format("date", "yyyy-MM")))
+    batch = _one_per_headline(scored).persist()
+    try:
+        # at most one value per calendar month, so the list is small
+        months = [r["month"] for r in batch.select("month").distinct().collect()]
+        if not months:
+            return
+        if path_exists(spark, scored_path):
+            stored_ids = (spark.read.schema(SCORED_SCHEMA).parquet(scored_path)
+                          .filter(F.col("month").isin(months))
+                          .select("month", "date", "headline_id"))
+            fresh = batch.join(stored_ids, ["month", "date", "headline_id"], "left_anti")
+        else:
+            fresh = batch
+        (fresh.select(*[c.split()[0] for c in SCORED_SCHEMA.split(", ")])
+         .repartition("month").write.mode("append").partitionBy("month").parquet(scored_path))
+        stored = (spark.read.schema(SCORED_SCHEMA).parquet(scored_path)
+                  .filter(F.col("month").isin(months))
+                  .select("month", "date", "headline_id", "sentiment_score"))
+        daily = daily_sentiment_stats(stored).withColumn("month", F.date_format("date", "yyyy-MM"))
+        overwrite_partitions(daily, daily_path, "month")
+    finally:
+        batch.unpersist()
 
 
 def run_sentiment_stream(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
@@ -44,8 +67,7 @@ def run_sentiment_stream(spark: SparkSession, root: str, out_dir: str, checkpoin
     lexicon = read_table(spark, root, "sentiment_lexicon")
     query = (read_stream(spark, root, "headlines", max_files).writeStream
              .foreachBatch(lambda df, bid: upsert_sentiment(
-                 df, bid, lexicon, f"{out_dir}/scored_headlines", f"{out_dir}/daily",
-                 f"{checkpoint}/staging"))
+                 df, bid, lexicon, f"{out_dir}/scored_headlines", f"{out_dir}/daily"))
              .option("checkpointLocation", f"{checkpoint}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
