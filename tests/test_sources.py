@@ -48,3 +48,17 @@ def test_asset_universe(spark):
     fu = spark.createDataFrame([("BBEES.NS",)], "ticker string")
     got = sorted(tuple(r) for r in ingest.asset_universe(eq, fu).collect())
     assert got == [("A.NS", "equity"), ("BBEES.NS", "etf")]
+
+
+def test_headline_csv_with_either_naming(spark, tmp_path):
+    from tidemark.operators import sentiment
+    (tmp_path / "h.csv").write_text('Date,Title\n20190305,"Gold, silver rally"\n20190306,Rain\n')
+    df = files.read_headlines_csv(spark, str(tmp_path / "h.csv"))
+    kept = sentiment.filter_headlines(df).collect()
+    assert [(r["title"], r["date"]) for r in kept] == [("Gold, silver rally",
+                                                        dt.date(2019, 3, 5))]
+    both = sentiment.union_batches(df, df)
+    assert both.count() == 4
+    ordered = [r["headline_id"] for r in sentiment.sort_headlines(
+        sentiment.filter_headlines(both)).collect()]
+    assert ordered == sorted(ordered)

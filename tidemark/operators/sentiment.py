@@ -35,6 +35,30 @@ SENTIMENT_COLUMNS = ["date", "daily_sentiment_score", "sentiment_volatility", "n
                      "sentiment_ma_5", "sentiment_momentum", "news_volume_ma"]
 
 
+def normalize_headlines(raw: DataFrame) -> DataFrame:
+    """Accept either column naming of a headline file.
+
+    ``publish_date``/``headline_text`` are kept; a file with ``Date``/``Title``
+    is renamed to them. The text is read as a string; a missing title stays NULL.
+    """
+    if "publish_date" not in raw.columns and "Date" in raw.columns:
+        raw = raw.withColumnsRenamed({"Date": "publish_date", "Title": "headline_text"})
+    return raw.withColumn("headline_text", F.col("headline_text").cast("string"))
+
+
+def sort_headlines(df: DataFrame) -> DataFrame:
+    """Headlines by day (undated last), then headline_id."""
+    return df.orderBy(F.col("date").asc_nulls_last(), F.col("headline_id").asc())
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate headline batches by column name, repeats kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def keyword_match(title: Column, keywords=FINANCE_KEYWORDS) -> Column:
     """True when the lower-cased title contains any lower-cased keyword."""
     lowered = F.lower(title)
@@ -53,9 +77,11 @@ def filter_headlines(raw: DataFrame, keywords=FINANCE_KEYWORDS) -> DataFrame:
     titles are all kept; text is not altered.
     """
     title = F.col("headline_text").cast("string")
+    category = (F.col("headline_category") if "headline_category" in raw.columns
+                else F.lit(None).cast("string"))
     return (raw.filter(keyword_match(title, keywords))
             .select("headline_id", news_date("publish_date").alias("date"),
-                    title.alias("title"), "headline_category"))
+                    title.alias("title"), category.alias("headline_category")))
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

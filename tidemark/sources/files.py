@@ -52,3 +52,18 @@ def read_metrics_files(spark: SparkSession, root: str) -> DataFrame:
     if named.isEmpty():
         raise FileNotFoundError(f"no results file whose name contains 'metrics' under {root}")
     return named.select("file_path", "ticker", "mape", "rmse", "mae", "r2_score")
+
+
+def read_headlines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A large headline CSV (quoted text, header row); file splits are read in parallel.
+
+    A missing path is an error.
+    """
+    from tidemark.operators.sentiment import normalize_headlines
+    df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+          .option("multiLine", False).csv(path))
+    df = normalize_headlines(df)
+    if "headline_id" not in df.columns:
+        # ids unique within this read, increasing with file order inside a split
+        df = df.withColumn("headline_id", F.monotonically_increasing_id())
+    return df
