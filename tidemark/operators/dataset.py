@@ -177,11 +177,6 @@ def scaled_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                        "target_log_returns", "close", *keep)
 
 
-def scaler_table_from(rows: DataFrame) -> DataFrame:
-    """The scaler table matching :func:`scaled_rows`, one row per (ticker, feature)."""
-    return fit_robust_scaler(rows)
-
-
 def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
                    max_lookback: int = MAX_LOOKBACK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Windows of the previous L scaled rows, labelled with the current row.

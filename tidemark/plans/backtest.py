@@ -8,7 +8,6 @@ checked exactly. The trained ensemble uses the same steps (see ``forecasting``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import dataset, evaluation, neighbors
 from tidemark.plans import training_set
@@ -150,5 +149,3 @@ def write_metrics(spark: SparkSession, root: str, path: str) -> DataFrame:
     write_table(backtest_metrics(spark, root), path)
     return spark.read.parquet(path)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame")]
