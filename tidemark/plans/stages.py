@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ingest, indicators, sentiment
-from tidemark.sources.tables import read_table, read_with_identity
+from tidemark.sources.tables import read_spread, read_table, read_with_identity
 
 
 def assets(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headlines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "headlines")
+    return read_spread(spark, root, "headlines")
 
 
 def lexicon(spark: SparkSession, root: str) -> DataFrame:

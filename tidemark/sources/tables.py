@@ -16,11 +16,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A table stored as one unsplittable file would otherwise run every row-level
+    step in a single task. Inputs of many files already yield enough splits and
+    are left as they are, so large tables take no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 
+def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a large raw table, spread over all cores (see :func:`spread`)."""
+    return spread(read_table(spark, root, name))
+
+
 def read_with_identity(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw table with a stable identity for every stored row.
 
@@ -29,8 +47,8 @@ def read_with_identity(spark: SparkSession, root: str, name: str) -> DataFrame:
     repeats of a row stay distinguishable, which lets cleaning account for each one.
     """
     df = spark.read.parquet(table_path(root, name))
-    return df.select("*", F.col("_metadata.file_path").alias("src_file"),
-                     F.col("_metadata.row_index").alias("src_row"))
+    return spread(df.select("*", F.col("_metadata.file_path").alias("src_file"),
+                            F.col("_metadata.row_index").alias("src_row")))
 
 
 def read_optional(spark: SparkSession, path: str, schema: StructType,
