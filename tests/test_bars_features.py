@@ -12,6 +12,7 @@ CASES = [
     (bars.classify_assets, bars.CLASSIFY_ASSETS_SQL),
     (bars.list_tickers, bars.LIST_TICKERS_SQL),
     (bars.trading_bars, bars.TRADING_BARS_SQL),
+    (bars.stage_counts, bars.STAGE_COUNTS_SQL),
     (features.build_features, features.BUILD_FEATURES_SQL),
     (features.log_returns, features.LOG_RETURNS_SQL),
     (features.moving_averages, features.MOVING_AVERAGES_SQL),
@@ -29,3 +30,14 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_sample_series_is_repeatable_and_one_ticker(spark):
+    root = data_dir(SF)
+    a = features.sample_series(spark, root).collect()
+    b = features.sample_series(spark, root).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert len({r["ticker"] for r in a}) == 1 and 0 < len(a) <= 100
+    every = features.build_features(spark, root).filter(f"ticker = '{a[0]['ticker']}'")
+    newest = sorted((r["date"] for r in every.select("date").collect()), reverse=True)[:100]
+    assert sorted(r["date"] for r in a) == sorted(newest)

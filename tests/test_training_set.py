@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
@@ -21,3 +22,18 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_approx_scaler_ranks_within_one_percent(spark):
+    root = data_dir("sf0.01")
+    rows = ts.model_rows(spark, root).filter("split = 'train'").toPandas()
+    approx = ts.approx_robust_scaler(spark, root).toPandas()
+    assert len(approx) == ts.fit_robust_scaler(spark, root).count()
+    for _, r in approx.iterrows():
+        values = np.sort(rows.loc[rows.ticker == r["ticker"], r["feature"]].astype(float).to_numpy())
+        n = len(values)
+        lo = np.searchsorted(values, r["center"], "left")          # ranks the value occupies
+        hi = np.searchsorted(values, r["center"], "right") - 1
+        target = 0.5 * (n - 1)                                     # rank of the exact median
+        gap = 0.0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+        assert lo <= hi and gap <= 0.01 * n
