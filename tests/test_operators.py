@@ -258,3 +258,17 @@ def test_early_stopping_rule(spark):
     assert (row["patience_hit_epoch"], row["epochs_run"], row["consistent"]) == (10, 11, False)
     best = reports.best_epoch(hist.unionByName(hist)).collect()[0]
     assert (best["best_epoch"], best["best_val_loss"], best["stopped_early"]) == (2, 0.4, True)
+
+
+def test_knn_is_the_same_when_test_windows_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [("T", D0 + dt.timedelta(days=i), "train" if i < 60 else "test",
+             rng.standard_normal((3, 2)).tolist(), float(i)) for i in range(75)]
+    rows += [("U", D0 + dt.timedelta(days=i), "train", rng.standard_normal((3, 2)).tolist(), 0.0)
+             for i in range(30)]                                        # no test windows
+    seqs = spark.createDataFrame(rows, "ticker string, date date, split string, "
+                                       "x array<array<double>>, target_log_returns double")
+    whole = sorted(map(tuple, neighbors.neighbor_rows(seqs, k=5).collect()))
+    monkeypatch.setattr(neighbors, "TEST_CHUNK", 4)
+    split = sorted(map(tuple, neighbors.neighbor_rows(seqs, k=5).collect()))
+    assert split == whole and len(whole) == 15 * 5

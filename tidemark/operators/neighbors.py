@@ -17,6 +17,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, StringType, St
 
 K_NEIGHBORS = 20
 TEST_BLOCK = 256
+# Test windows per task; a longer test period is split and its training windows copied.
+TEST_CHUNK = 1024
 
 NEIGHBOR_FIELDS = [
     StructField("ticker", StringType()),
@@ -97,10 +99,11 @@ def neighbor_rows(sequences: DataFrame, k: int = K_NEIGHBORS, approximate: bool
     fields = NEIGHBOR_FIELDS + [StructField(c, in_types[c]) for c in carry]
     schema = StructType(fields)
     cols = list(dict.fromkeys(["ticker", "date", "split", "target_log_returns", *carry]))
-    prepared = sequences.select(*cols, F.flatten("x").alias("xf"))
+    prepared = _chunked(sequences.select(*cols, F.flatten("x").alias("xf")))
     search = _approx_neighbors if approximate else _exact_neighbors
 
     def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.drop(columns="_chunk")
         train = pdf[pdf["split"] == "train"].sort_values("date", kind="stable")
         test = pdf[pdf["split"] == "test"].sort_values("date", kind="stable")
         if len(train) < k or len(test) == 0:
@@ -121,7 +124,25 @@ def neighbor_rows(sequences: DataFrame, k: int = K_NEIGHBORS, approximate: bool
             out[c] = np.repeat(test[c].to_numpy(), k)
         return pd.DataFrame(out)
 
-    return prepared.groupBy("ticker").applyInPandas(per_ticker, schema)
+    return prepared.groupBy("ticker", "_chunk").applyInPandas(per_ticker, schema)
+
+
+def _chunked(rows: DataFrame) -> DataFrame:
+    """Number test windows into chunks of TEST_CHUNK; copy training windows to each chunk.
+
+    Every chunk sees all of its ticker's training windows, so results are exact,
+    while one task never scores more than TEST_CHUNK test windows.
+    """
+    from pyspark.sql import Window
+    by_ticker = Window.partitionBy("ticker")
+    is_test = F.col("split") == "test"
+    position = F.row_number().over(Window.partitionBy("ticker", "split").orderBy("date")) - 1
+    n_chunks = F.ceil(F.sum(is_test.cast("int")).over(by_ticker) / F.lit(TEST_CHUNK))
+    rows = rows.withColumns({"_pos": position, "_n": n_chunks})
+    chunk = F.when(is_test, F.array(F.floor(F.col("_pos") / TEST_CHUNK))) \
+        .when(F.col("_n") > 0, F.sequence(F.lit(0), F.col("_n") - 1)) \
+        .otherwise(F.array().cast("array<bigint>"))
+    return rows.withColumn("_chunk", F.explode(chunk.cast("array<bigint>"))).drop("_pos", "_n")
 
 
 def knn_neighbors(sequences: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
