@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stages import store
 from tidemark.llm.text import PLAIN_WORD, Words, find_words, list_column, text_slices, window_hashes, window_starts
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import read_table, write_and_read
+from tidemark.sources.tables import read_table
 
 SHINGLE = 5             # words
 SIMILARITY = 0.8        # Jaccard similarity of the shingle sets
@@ -128,8 +129,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "lines")
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     common = _frequencies(texts)
-    lines = write_and_read(texts.mapInArrow(
-        _lines(common, similarity), "doc_id long, line int, key long, size int, prefix array<long>"), f"{work}/lines", None)
+    lines = store(texts.mapInArrow(
+        _lines(common, similarity), "doc_id long, line int, key long, size int, prefix array<long>"), f"{work}/lines")
     place = F.struct("doc_id", "line")
 
     # Shingles that stand in the prefixes of different lines, with the earliest such line.
@@ -137,11 +138,11 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     placed = distinct.select("doc_id", "line", "key", "size", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
     earliest = placed.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "key", "size", "at")).alias("earliest")).filter("n > 1")
-    shared = write_and_read(placed.join(earliest.drop("n"), "shingle"), f"{work}/shared", None)
+    shared = store(placed.join(earliest.drop("n"), "shingle"), f"{work}/shared")
     wanted = (shared.select("doc_id", "line", "key").distinct().groupBy("doc_id")
               .agg(F.collect_list(F.struct("line", "key")).alias("wanted")))
-    sets = write_and_read(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-                          .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets", None)
+    sets = store(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+                          .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets")
 
     def matched(pairs: DataFrame) -> DataFrame:
         both = (pairs.distinct().join(sets, "key").withColumnRenamed("shingles", "own")
@@ -151,7 +152,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
     first = shared.filter((F.col("key") != F.col("earliest.key")) & _may_match(
         F.col("size"), F.col("at"), F.col("earliest.size"), F.col("earliest.at"), similarity))
-    settled = write_and_read(matched(first.select("key", F.col("earliest.key").alias("other"))), f"{work}/settled", None)
+    settled = store(matched(first.select("key", F.col("earliest.key").alias("other"))), f"{work}/settled")
     one, other = shared.join(settled, "key", "left_anti").alias("one"), shared.alias("other")
     rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                     & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))

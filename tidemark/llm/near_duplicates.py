@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stages import store
 from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, span_hashes, text_slices,
                                window_hashes, window_starts)
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import read_table, write_and_read
+from tidemark.sources.tables import read_table
 
 GRAM = 5                # words
 SIMILARITY = 0.8        # Jaccard similarity of the n-gram sets
@@ -129,7 +130,7 @@ def connected(links: DataFrame) -> DataFrame:
     document's neighbours to its lowest one, until all point straight at their lowest.
     """
     work, turn = new_work_dir(links.sparkSession, "connected"), 0
-    links = write_and_read(links.filter("doc_id != peer").distinct(), f"{work}/0", None)
+    links = store(links.filter("doc_id != peer").distinct(), f"{work}/0")
     while True:
         both = links.unionByName(links.select(F.col("peer").alias("doc_id"), F.col("doc_id").alias("peer")))
         lowest = both.groupBy("doc_id").agg(F.least("doc_id", F.min("peer")).alias("low"))
@@ -137,10 +138,10 @@ def connected(links: DataFrame) -> DataFrame:
         lowest = upward.groupBy("doc_id").agg(F.min("peer").alias("low"))
         ties = upward.join(lowest, "doc_id")
         turn += 1
-        links = write_and_read(
+        links = store(
             ties.select("doc_id", F.col("low").alias("peer"))
             .unionByName(ties.filter("peer != low").select(F.col("peer").alias("doc_id"), F.col("low").alias("peer"))).distinct(),
-            f"{work}/{turn}", None)
+            f"{work}/{turn}")
         unsettled = links.groupBy("doc_id").count().filter("count > 1").select("doc_id").unionByName(
             links.select("doc_id").intersect(links.select(F.col("peer").alias("doc_id"))))
         if unsettled.isEmpty():
@@ -160,10 +161,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, gram:
     """
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "near")
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    sketches = write_and_read(texts.mapInArrow(
-        _sketch(gram, prefix_length(similarity, recall)), "doc_id long, grams binary, size long, nodes array<long>"), f"{work}/sketches", None)
-    sets = write_and_read(sketches.groupBy("grams").agg(
-        F.min_by(F.struct("doc_id", "size", "nodes"), "doc_id").alias("one"), F.count("*").alias("n_copies")), f"{work}/sets", None)
+    sketches = store(texts.mapInArrow(
+        _sketch(gram, prefix_length(similarity, recall)), "doc_id long, grams binary, size long, nodes array<long>"), f"{work}/sketches")
+    sets = store(sketches.groupBy("grams").agg(
+        F.min_by(F.struct("doc_id", "size", "nodes"), "doc_id").alias("one"), F.count("*").alias("n_copies")), f"{work}/sets")
 
     # Trie nodes with several texts, unless all of them met in an earlier trie.
     texts_of = sets.select("one.*")
@@ -180,10 +181,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, gram:
     meetings = placed.select("doc_id", "nodes", "trie", "node", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meetings = meetings.groupBy("doc_id").agg(F.first("nodes").alias("nodes"), F.collect_list(F.struct(
         "trie", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")).alias("at"))
-    compared = write_and_read(
+    compared = store(
         texts.join(meetings, "doc_id").select("doc_id", "text", "nodes", F.explode("at").alias("at")).select("doc_id", "text", "nodes", "at.*")
         .groupBy("trie", "node", "low", "high").applyInArrow(_compare(gram, similarity), "doc_id long, links long, peer long"),
-        f"{work}/compared", None)
+        f"{work}/compared")
 
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
     classes = connected(compared.select("doc_id", "peer"))

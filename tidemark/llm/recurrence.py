@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.stages import store
 from tidemark.llm.text import WORD_BASE, lowest_in_window, mix, span_hashes, text_slices, window_hashes, window_starts
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import write_and_read
 
 
 class Units(NamedTuple):
@@ -98,13 +98,13 @@ def recurring_spans(documents: DataFrame, units: Units, keep_first: bool) -> Dat
     work = new_work_dir(spark, "recurrence")
     grams = (texts.mapInArrow(_runs(units, True), "gram long, n long").groupBy("gram")
              .agg(F.sum("n").alias("n")).filter("n > 1").select("gram"))
-    found = write_and_read(
+    found = store(
         texts.mapInArrow(_runs(units, False), "gram long, run long, doc_id long, start int, windows int")
-        .join(grams, "gram", "left_semi"), f"{work}/found", None)
+        .join(grams, "gram", "left_semi"), f"{work}/found")
 
     place = F.struct("doc_id", "start")
-    distinct = write_and_read(found.groupBy("gram", "run").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.first("windows").alias("windows")), f"{work}/distinct", None)
+    distinct = store(found.groupBy("gram", "run").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.first("windows").alias("windows")), f"{work}/distinct")
     repeated = found.join(distinct.filter("n > 1").select("gram", "run", "first"), ["gram", "run"])
     if keep_first:
         repeated = repeated.filter(place != F.col("first"))
@@ -113,8 +113,8 @@ def recurring_spans(documents: DataFrame, units: Units, keep_first: bool) -> Dat
     mixed = distinct.groupBy("gram").agg(F.count("*").alias("runs")).filter("runs > 1").select("gram")
     examples = (distinct.join(mixed, "gram", "left_semi").groupBy("first.doc_id")
                 .agg(F.collect_list(F.struct("first.start", "windows")).alias("runs")))
-    windows = write_and_read(texts.join(examples, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _windows(units), "one long, two long, doc_id long, start int"), f"{work}/windows", None)
+    windows = store(texts.join(examples, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+        _windows(units), "one long, two long, doc_id long, start int"), f"{work}/windows")
     again = (windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
     single = windows.join(again, ["one", "two"])
