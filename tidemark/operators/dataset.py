@@ -167,10 +167,11 @@ def scaled_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     join back is needed; test rows use the training rows' values.
     """
     feats = _feature_list(rows)
+    rows = rows.withColumns({f"_q_{f}": _quartiles(
+        F.when(F.col("split") == "train", F.col(f).cast("double"))).over(_whole_ticker()) for f in feats})
     cols = []
     for f in feats:
-        train_value = F.when(F.col("split") == "train", F.col(f).cast("double"))
-        center, scale = _robust(_quartiles(train_value).over(_whole_ticker()))
+        center, scale = _robust(F.col(f"_q_{f}"))
         cols.append((F.col(f).cast("double") - center) / scale)
     keep = [c for c in ("lookback", *carry) if c in rows.columns]
     return rows.select("ticker", "date", "split", F.array(*cols).alias("x"),

@@ -8,7 +8,7 @@ on the map side, so a hot key collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import bar_date, is_financial_name, is_fund_name, nan_to_null
@@ -119,3 +119,25 @@ def asset_universe(equities: DataFrame, funds: DataFrame) -> DataFrame:
     """The listed universe from two ticker lists, each row tagged with its class."""
     return (equities.select("ticker", F.lit("equity").alias("asset_class"))
             .unionByName(funds.select("ticker", F.lit("etf").alias("asset_class"))))
+
+
+def missing_bars(bars: DataFrame) -> DataFrame:
+    """One row per gap: two successive bars of a ticker with trading days between them.
+
+    A trading day is one on which some ticker has volume. The table of trading days has
+    at most one row per calendar day, so numbering them takes one small task.
+    """
+    days = bars.filter(F.col("volume") > 0).select(F.col("date").alias("day")).distinct()
+    days = days.withColumn("number", F.row_number().over(Window.orderBy("day")))
+    dates = bars.select("date").distinct()
+    # How many trading days lie before each date, and through it.
+    counts = dates.join(days, dates["date"] == days["day"], "left").select(
+        "date", F.last("number", ignorenulls=True).over(
+            Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
+        F.col("number").isNotNull().cast("int").alias("traded"))
+    counts = counts.select("date", F.coalesce("through", F.lit(0)).alias("through"), "traded")
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    gaps = bars.select("ticker", "date").join(counts, "date").select(
+        "ticker", F.col("date").alias("last_date"), F.lead("date").over(by_date).alias("next_date"),
+        (F.lead(F.col("through") - F.col("traded")).over(by_date) - F.col("through")).cast("long").alias("missing_days"))
+    return gaps.filter("missing_days > 0")

@@ -25,12 +25,6 @@ LATEST_HEADLINES = 30000
 # Label and confidence given to a headline no lexicon term matches.
 NO_MATCH_LABEL, NO_MATCH_SCORE = "neutral", 0.7
 
-# Lexicons up to this many terms are compiled into one expression; larger ones
-# are matched with an Aho-Corasick automaton inside Arrow batches, up to the
-# broadcast bound below (a few tens of MB of terms).
-MAX_INLINE_TERMS = 2000
-MAX_BROADCAST_TERMS = 1_000_000
-
 SENTIMENT_COLUMNS = ["date", "daily_sentiment_score", "sentiment_volatility", "news_volume",
                      "sentiment_ma_5", "sentiment_momentum", "news_volume_ma"]
 
@@ -153,69 +147,27 @@ def latest_headlines(filtered: DataFrame, n: int | None = LATEST_HEADLINES) -> D
     return whole.unionByName(_cut_within_day(filtered.filter(same_day), keep))
 
 
-def _lexicon_rows(lexicon: DataFrame) -> list:
-    return (lexicon.select(F.lower("term").alias("term"), "label", "score")
-            .orderBy(F.col("score").desc(), F.col("term").asc())
-            .limit(MAX_INLINE_TERMS + 1).collect())
-
-
-def _inline_scorer(terms: list) -> Column:
-    """First matching term in (score desc, term asc) order, as struct(label, score)."""
-    text = F.lower(F.col("title"))
-    expr = None
-    for t in terms:
-        hit = F.struct(F.lit(t["label"]).alias("label"), F.lit(float(t["score"])).alias("score"))
-        cond = text.contains(F.lit(t["term"]))
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    miss = F.struct(F.lit(NO_MATCH_LABEL).alias("label"), F.lit(NO_MATCH_SCORE).alias("score"))
-    return miss if expr is None else expr.otherwise(miss)
-
-
-def _automaton_scores(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Lexicon matching for large lexicons: Aho-Corasick over Arrow batches."""
-    import ahocorasick
-    size = lexicon.count()
-    if size > MAX_BROADCAST_TERMS:
-        raise ValueError(f"lexicon of {size} terms exceeds the broadcast bound "
-                         f"{MAX_BROADCAST_TERMS}")
-    terms = [(r["term"], r["label"], float(r["score"]))
-             for r in lexicon.select(F.lower("term").alias("term"), "label", "score")
-             .toLocalIterator()]
-    shared = headlines.sparkSession.sparkContext.broadcast(terms)
-
-    def score(batches):
-        auto = ahocorasick.Automaton()
-        for term, label, s in shared.value:
-            auto.add_word(term, (-s, term, label, s))
-        auto.make_automaton()
-        for pdf in batches:
-            labels, scores = [], []
-            for title in pdf["title"]:
-                best = None
-                if title is not None:
-                    for _, key in auto.iter(title.lower()):
-                        best = key if best is None or key < best else best
-                labels.append(NO_MATCH_LABEL if best is None else best[2])
-                scores.append(NO_MATCH_SCORE if best is None else best[3])
-            yield pdf.assign(label=labels, score=scores)
-
-    schema = headlines.schema.add("label", "string").add("score", "double")
-    return headlines.mapInPandas(score, schema)
-
-
 def score_headlines_lexicon(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Stand-in scorer: the best-scoring lexicon term found in the lower-cased title.
+    """Stand-in scorer: the best-scoring lexicon term that the lower-cased title contains.
 
     Ties go to the smaller term; no match is neutral with confidence 0.7. The
-    signed score is +score, -score or 0 by label.
+    signed score is +score, -score or 0 by label. Terms are found by an equi-join on
+    their first characters, as many as the shortest term has, from every position of
+    the title, so a lexicon of any size takes the same path.
     """
-    terms = _lexicon_rows(lexicon)
-    if len(terms) <= MAX_INLINE_TERMS:
-        scored = headlines.withColumn("_hit", _inline_scorer(terms)) \
-            .withColumns({"label": F.col("_hit.label"), "score": F.col("_hit.score")}) \
-            .drop("_hit")
-    else:
-        scored = _automaton_scores(headlines, lexicon)
+    terms = lexicon.select("term", "label", "score").filter(F.length("term") > 0)
+    bounds = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).first()
+    shortest, longest = bounds[0] or 1, bounds[1] or 1
+    titles = headlines.select("headline_id", F.lower("title").alias("title")).filter(F.length("title") >= shortest)
+    parts = titles.select("headline_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("title") - shortest + 1),
+        lambda i: F.substring("title", i, longest))).alias("part"))
+    found = parts.join(terms, (F.substring("part", 1, shortest) == F.substring("term", 1, shortest))
+                       & F.col("part").startswith(F.col("term")))
+    best = found.groupBy("headline_id").agg(F.min(F.struct(-F.col("score"), "term", "label", "score")).alias("_best"))
+    scored = headlines.join(best, "headline_id", "left").withColumns({
+        "label": F.coalesce("_best.label", F.lit(NO_MATCH_LABEL)),
+        "score": F.coalesce("_best.score", F.lit(NO_MATCH_SCORE))})
     return scored.select("headline_id", "date", "label", "score",
                          signed_sentiment("label", "score").alias("sentiment_score"))
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dataset
+from tidemark.plans import sentiment as sentiment_plans
 from tidemark.plans import stages
 from tidemark.plans.features import INDICATOR_ROWS_CTE
 from tidemark.plans.sentiment import SENTIMENT_TABLE_CTE
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import write_and_read, write_table
 
 _FEATURES = dataset.MODEL_FEATURES
@@ -194,8 +196,24 @@ def make_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bars and headlines -> every ticker's scaled train and test sequences."""
-    return sequences(spark, root)
+    """Raw bars and headlines -> every ticker's scaled train and test sequences, stored."""
+    return run_training_set(spark, root, new_work_dir(spark, "training-set"))["sequences"]
+
+
+def build_training_set_all_news(spark: SparkSession, root: str) -> DataFrame:
+    """The training set with sentiment from every finance headline of all years."""
+    daily = stages.reused(sentiment_plans.sentiment_trend(spark, root), None)
+    return write_training_set(spark, root, daily, new_work_dir(spark, "training-set"))["sequences"]
+
+
+def build_training_set_prices_only(spark: SparkSession, root: str) -> DataFrame:
+    """The training set from prices alone: five features, and days without news stay."""
+    return write_training_set(spark, root, None, new_work_dir(spark, "training-set"))["sequences"]
+
+
+def skipped_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers that the training set leaves out, each with the reason."""
+    return run_training_set(spark, root, new_work_dir(spark, "training-set"))["skipped"]
 
 
 def validation_split(spark: SparkSession, root: str) -> DataFrame:
@@ -213,12 +231,24 @@ def latest_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_training_set(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the training set with sentiment from the newest headlines.
+
+    Without any dated finance headline there is no sentiment to join, and the set is
+    built from prices alone.
+    """
+    daily = _sentiment(spark, root)
+    return write_training_set(spark, root, None if daily.isEmpty() else daily, out_dir)
+
+
+def write_training_set(spark: SparkSession, root: str, daily: DataFrame | None,
+                       out_dir: str) -> dict[str, DataFrame]:
     """Write the scaler table, the sequences table and the skip reasons.
 
     Model rows are written once and everything else is read from that table,
     which also cuts the lineage back to the raw scans.
     """
-    rows = write_and_read(dataset.with_lookback(_model_rows(spark, root)), f"{out_dir}/model_rows")
+    rows = write_and_read(dataset.with_lookback(
+        dataset.model_rows(_features(spark, root), daily)), f"{out_dir}/model_rows")
     write_table(dataset.fit_robust_scaler(rows), f"{out_dir}/scalers")
     seqs = write_and_read(dataset.make_sequences(dataset.scaled_rows(rows)), f"{out_dir}/sequences")
     skips = dataset.skip_reasons(stages.assets(spark, root), stages.clean_bars(spark, root),
