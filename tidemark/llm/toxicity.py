@@ -19,13 +19,14 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stages import store
 from tidemark.llm.text import BYTE_BASE, LETTER_WORD, LOWER, byte_codes, find_words, span_hashes, text_slices
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table, write_and_read
 
 MAX_EXAMPLES = 20_000   # labelled texts that the model is fitted on
-LEXICON_SIZE = 200
-MIN_TEXTS = 5           # labelled texts that a lexicon word occurs in, at least
+LEXICON_SIZE = 50
+MIN_USES = 5            # different words that follow a lexicon word in toxic texts, at least
 NEAR = 5                # words between a lexicon word and a second-person word, at most
 YOU = ("you your yours yourself u ur tu te toi ton ta tes vous votre vos du dich dir dein deine "
        "deinen ihr euch sie usted ustedes ti tus su sus vosotros").split()
@@ -113,14 +114,21 @@ def _with_features(documents: DataFrame, lexicon: dict[str, float], keep: tuple[
     return rows.mapInArrow(_features(lexicon), schema).withColumn("features", array_to_vector("features"))
 
 
-def _learn_lexicon(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Words that occur in a much larger share of toxic texts than of others, with their log odds."""
-    words = examples.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-    counts = words.filter("word != ''").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (n_clean + 1))
-    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("n") - F.col("toxic") + 0.5))
-    best = (counts.filter(F.col("n") >= MIN_TEXTS).select("word", odds.alias("odds"), (odds / error).alias("sure"))
-            .filter("sure > 2.5").orderBy(F.desc("sure"), "word").limit(LEXICON_SIZE).collect())
+def _learn_lexicon(examples: DataFrame) -> dict[str, float]:
+    """Words much more frequent in toxic texts than in others, with their log odds.
+
+    A word counts once for each different word that follows it, so that copies of one
+    text do not make its words look telling.
+    """
+    words = examples.select("label", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
+    uses = words.select("label", F.explode(F.transform("words", lambda word, i: F.struct(
+        word.alias("word"), F.get("words", i + 1).alias("next")))).alias("use")).select("label", "use.*").distinct()
+    counts = uses.filter("word != ''").groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    counts = store(counts, f"{new_work_dir(examples.sparkSession, 'toxicity')}/words")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
+    best = (counts.filter(F.col("toxic") >= MIN_USES).select("word", odds.alias("odds"), (F.col("toxic") * odds).alias("gain"))
+            .filter("odds > 1").orderBy(F.desc("gain"), "word").limit(LEXICON_SIZE).collect())
     return {r.word: r.odds for r in best} or {"": 0.0}
 
 
@@ -144,7 +152,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     base_rate = sum(v for (_, label), v in sizes.items() if label) / n if n else 0.0
     if not all(sizes.get((part, label)) for part in (True, False) for label in (0.0, 1.0)):
         return ToxicityModel({}, None, None, base_rate)
-    lexicon = _learn_lexicon(examples.filter(fitted), sizes[True, 1.0], sizes[True, 0.0])
+    lexicon = _learn_lexicon(examples.filter(fitted))
     rows = write_and_read(
         _with_features(examples, lexicon, ("doc_id", "label")).select("document.*", vector_to_array("features").alias("features")),
         f"{new_work_dir(spark, 'toxicity')}/features", None).withColumn("features", array_to_vector("features")).persist()
