@@ -5,8 +5,8 @@ threshold must share a shingle within a short prefix, be of similar size, and ha
 enough shingles left after the shared one; only such pairs are compared in full.
 
 A line that occurs a thousand times, slightly changed each time, would make a million
-pairs. So every line is first compared with the earliest line of each prefix shingle,
-and only lines that match none of these are compared with all earlier candidates.
+pairs. So every line is first compared with one line, the earliest that it shares most
+prefix shingles with, and only if it does not match that with all earlier candidates.
 """
 
 from __future__ import annotations
@@ -150,9 +150,12 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         common_ones = F.size(F.array_intersect("own", "shingles"))
         return both.filter(common_ones >= similarity * (F.size("own") + F.size("shingles") - common_ones) - 1e-6).select("key").distinct()
 
-    first = shared.filter((F.col("key") != F.col("earliest.key")) & _may_match(
+    # First against the one line that is the earliest for most of the shared shingles.
+    first = (shared.filter((F.col("key") != F.col("earliest.key")) & _may_match(
         F.col("size"), F.col("at"), F.col("earliest.size"), F.col("earliest.at"), similarity))
-    settled = store(matched(first.select("key", F.col("earliest.key").alias("other"))), f"{work}/settled")
+        .groupBy("key", F.col("earliest.key").alias("other")).agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
+    settled = store(matched(first), f"{work}/settled")
     one, other = shared.join(settled, "key", "left_anti").alias("one"), shared.alias("other")
     rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                     & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))
