@@ -31,9 +31,9 @@ NEWLINE = 0x0A
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0), 8_000_000):
+        for _, _, data, offsets in text_slices(batch.column(0), 2_000_000):
             word, n = np.unique(find_words(data, offsets, PLAIN_WORD).hash, return_counts=True)
-            often = n > 1 + len(data) // 4_000_000      # others cannot be among the common words
+            often = n > 2     # others cannot be among the common words
             yield pa.RecordBatch.from_arrays([pa.array(word[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
 
 

@@ -63,7 +63,7 @@ def _hashes(words: list[str]) -> np.ndarray:
                            for _, _, data, offsets in text_slices(pa.array(words, pa.string()))])
 
 
-def _features(lexicon: dict[str, float]):
+def _features(lexicon: dict[str, float], held: bool):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, you = _hashes(list(lexicon)), np.sort(_hashes(YOU))
         order = np.argsort(terms)
@@ -83,7 +83,8 @@ def _features(lexicon: dict[str, float]):
             return sums[first[1:]] - sums[first[:-1]]
 
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(1)):
+            texts = batch.column(0).field("text") if held else batch.column(1)
+            for first, last, data, offsets in text_slices(texts):
                 words = find_words(data, offsets, LETTER_WORD, lower=True)
                 weighed, n = weight(words.hash), np.maximum(1, np.diff(words.first))
                 seen = np.concatenate([[0], np.cumsum(np.isin(words.hash, you))])
@@ -109,9 +110,10 @@ def _features(lexicon: dict[str, float]):
 
 
 def _with_features(documents: DataFrame, lexicon: dict[str, float], keep: tuple[str, ...]) -> DataFrame:
-    rows = documents.select(F.struct(*keep).alias("document"), "text")
+    held = "text" in keep       # then it isn't sent a second time
+    rows = documents.select(F.struct(*keep).alias("document"), *([] if held else ["text"]))
     schema = f"document {rows.schema['document'].dataType.simpleString()}, features array<double>"
-    return rows.mapInArrow(_features(lexicon), schema).withColumn("features", array_to_vector("features"))
+    return rows.mapInArrow(_features(lexicon, held), schema).withColumn("features", array_to_vector("features"))
 
 
 def _learn_lexicon(examples: DataFrame) -> dict[str, float]:
