@@ -115,6 +115,7 @@ def recurring_spans(documents: DataFrame, units: Units, keep_first: bool) -> Dat
                 .agg(F.collect_list(F.struct("first.start", "windows")).alias("runs")))
     windows = store(texts.join(examples, "doc_id").select("doc_id", "text", "runs").mapInArrow(
         _windows(units), "one long, two long, doc_id long, start int"), f"{work}/windows")
+    windows = windows.repartition("one", "two")     # one shuffle serves the counts and the join with them
     again = (windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
     single = windows.join(again, ["one", "two"])
