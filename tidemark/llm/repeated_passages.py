@@ -31,7 +31,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in text_slices(batch.column(1)):
             words, spans = find_words(data, offsets, PLAIN_WORD), batch.column(2).slice(first, last - first)
             text = np.repeat(np.arange(last - first), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            start, end = (spans.flatten().field(x).to_numpy() + words.first[text] for x in ("start", "end"))
+            start, end = (np.minimum(spans.flatten().field(x).to_numpy() + words.first[text], words.first[text + 1])
+                          for x in ("start", "end"))
             gone = covered(start, end, len(words.hash))
             kept = []
             for a, b in zip(words.first[:-1], words.first[1:]):
@@ -51,7 +52,8 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFra
     by white space and compared exactly; those kept are joined by single spaces.
     Passages are judged on the given texts, not on what is left of them.
 
-    A null text has no words. Rows without ``doc_id`` are returned with all their words.
+    A null text has no words. Rows without ``doc_id`` are returned with all their words;
+    rows of one ``doc_id`` count as one place, and what recurs in one is cut in all.
     """
     spans = recurring_spans(documents, Units(_words, window, min(GRAM, window)), keep_first=True)
     return (documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")

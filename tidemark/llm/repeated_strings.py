@@ -4,7 +4,8 @@ Prefix doubling: positions are ranked by the string of half the threshold that f
 them, Spark counts the ranks, and positions with a unique one drop out. The others are
 ranked again by the pair of their rank and the rank half a threshold further on, which
 covers the whole threshold. The first round ranks sampled positions; every string as
-long as the threshold contains one, at a place that depends on the string alone.
+long as the threshold contains one, at a place that depends on the string alone. Between
+the rounds, positions are ranked in blocks by the string that a block has in common.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidemark.llm.text import byte_codes, covered, runs, text_slices
 from tidemark.sources.tables import read_table
 
 LENGTH = 200    # bytes
+BLOCK = 8       # positions ranked together before they are ranked one by one
 
 
 def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +34,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in text_slices(batch.column(1)):
             n, spans = last - first, batch.column(2).slice(first, last - first)
             text = np.repeat(np.arange(n), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            start, end = (spans.flatten().field(x).to_numpy() + offsets[text] for x in ("start", "end"))
+            start, end = (np.minimum(spans.flatten().field(x).to_numpy() + offsets[text], offsets[text + 1]) for x in ("start", "end"))
             gone = covered(start, end, len(data))
             owner, _, _ = runs(gone, offsets)
             sums = np.concatenate([[0], np.cumsum(gone)])[offsets]
@@ -52,9 +54,10 @@ def cut_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFram
     order; ``n_spans`` counts the maximal runs cut out. Strings are judged on the given
     texts, not on what is left of them.
 
-    A null text is empty. Rows without ``doc_id`` are returned whole and match nothing.
+    A null text is empty. Rows without ``doc_id`` are returned whole and match nothing;
+    rows of one ``doc_id`` count as one place, and what recurs in one is cut in all.
     """
-    spans = recurring_spans(documents, Units(_bytes, length, length // 2), keep_first=False)
+    spans = recurring_spans(documents, Units(_bytes, length, length // 2, (min(BLOCK, length), 1)), keep_first=False)
     return (documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
