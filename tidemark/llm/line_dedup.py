@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.stages import store
-from tidemark.llm.text import PLAIN_WORD, Words, find_words, list_column, text_slices, window_hashes, window_starts
+from tidemark.llm.text import (PLAIN_WORD, Words, find_words, list_column, order_within, text_slices, window_hashes,
+                               window_starts)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 SHINGLE = 5             # words
 SIMILARITY = 0.8        # Jaccard similarity of the shingle sets
 COMMON_WORDS = 65_536   # words whose frequency the order of shingles looks at
+RARITY_BITS = 20        # of a word's hash, by which its frequency is looked up
 NEWLINE = 0x0A
 
 
@@ -37,16 +39,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
 
 
-def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The common words' hashes, sorted, and the logarithm of their counts."""
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """The logarithm of the common words' counts, by the first bits of their hashes.
+
+    A rare word may share these bits with a common one. That only makes its shingles
+    stand later in the order, which is the same for all lines.
+    """
     counts = texts.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    words = common.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return words[order], np.log2(common.n.to_numpy(np.float64)[order]).astype(np.uint64)
+    words, often = common.word.to_numpy(np.int64).view(np.uint64), np.zeros(1 << RARITY_BITS, np.uint8)
+    np.maximum.at(often, words >> np.uint64(64 - RARITY_BITS), np.log2(common.n.to_numpy(np.float64)).astype(np.uint8))
+    return often
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray, common: tuple[np.ndarray, np.ndarray]):
+def _shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
     """Lines of at least five words and their distinct shingles, rarest first.
 
     Gives the line's text and number there, where its shingles start (plus the end), and
@@ -59,14 +65,12 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, common: tuple[np.ndarray, n
     text = np.searchsorted(offsets, starts, side="right") - 1
     breaks = np.concatenate([[0], np.cumsum(data == NEWLINE)])
     number = breaks[starts] - breaks[offsets[text]]
-    known, often = common
-    at = np.minimum(np.searchsorted(known, words.hash), max(0, len(known) - 1))
-    rarity = np.where(known[at] == words.hash, often[at], np.uint64(0)) if len(known) else np.zeros(len(at), np.uint64)
+    rarity = common[words.hash >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
     at = window_starts(words.first, SHINGLE)
     rarest = np.min([rarity[at + i] for i in range(SHINGLE)], axis=0) if len(at) else rarity[:0]
     shingle = (window_hashes(words.hash, SHINGLE)[at] >> np.uint64(6)) | (rarest << np.uint64(58))
     line = words.text_of()[at]
-    order = np.lexsort((shingle, line))
+    order = order_within(line, shingle)
     shingle, line = shingle[order], line[order]
     new = np.ones(len(line), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (line[1:] != line[:-1])
@@ -75,7 +79,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, common: tuple[np.ndarray, n
     return text[lines], number[lines], np.append(first, len(line)), shingle
 
 
-def _lines(common: tuple[np.ndarray, np.ndarray], similarity: float):
+def _lines(common: np.ndarray, similarity: float):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_text, _, data, offsets in text_slices(batch.column(1)):
@@ -94,7 +98,7 @@ def _lines(common: tuple[np.ndarray, np.ndarray], similarity: float):
     return lines
 
 
-def _sets(common: tuple[np.ndarray, np.ndarray]):
+def _sets(common: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_text, last_text, data, offsets in text_slices(batch.column(1)):
@@ -160,7 +164,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                     & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))
                     & _may_match(F.col("one.size"), F.col("one.at"), F.col("other.size"), F.col("other.at"), similarity))
-    near = settled.unionByName(matched(rest.select("one.key", F.col("other.key").alias("other"))))
+    near = store(settled.unionByName(matched(rest.select("one.key", F.col("other.key").alias("other")))), f"{work}/near")
 
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
     again = lines.select("doc_id", "line", "key").join(firsts, "key").join(near.withColumn("near", F.lit(True)), "key", "left")

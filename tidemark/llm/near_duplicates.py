@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.stages import store
-from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, span_hashes, text_slices,
-                               window_hashes, window_starts)
+from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, order_within, span_hashes,
+                               text_slices, window_hashes, window_starts)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     grams = np.concatenate([window_hashes(words.hash, size)[at],
                             span_hashes(words.hash, words.first[short], words.first[short + 1], WORD_BASE)])
     text = np.concatenate([text_of[at], short])
-    order = np.lexsort((grams, text))
+    order = order_within(text, grams)
     grams, text = grams[order], text[order]
     new = np.ones(len(text), bool)
     new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])

@@ -138,6 +138,17 @@ def lowest_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
     return (best & low).astype(np.int64)
 
 
+def order_within(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order by owner (a small number), then by hash."""
+    bits = np.uint64(max(1, int(owner.max(initial=0)).bit_length()))
+    packed = (owner.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits)     # one number sorts faster than two
+    order = np.argsort(packed)
+    packed, sorted_hashes = packed[order], hashes[order]
+    if ((packed[1:] == packed[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
+        return np.lexsort((hashes, owner))
+    return order
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in any of the spans."""
     depth = np.zeros(n + 1, np.int64)
