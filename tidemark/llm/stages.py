@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 
 from tidemark.sources.tables import write_and_read
 
+#: Whether Spark deletes a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and read it back, then let go of the shuffle files it was made from.
+    """Write ``df`` and read it back, and delete the shuffle files it was made from.
 
-    Spark deletes a finished shuffle's files once the driver has collected the objects
-    that refer to it, which a driver with memory to spare may not do for a long time.
+    Otherwise they stay until the driver happens to collect the objects that refer to them.
     """
-    stored = write_and_read(df, path, None)
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return write_and_read(df, path, None)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
