@@ -62,3 +62,10 @@ def test_overlaps_runs_nulls_and_missing_ids(spark):
     assert got == {1: (b"", 1), 2: (b"", 1), 3: (b"", 1), 4: (b"", 0), 5: (b"", 0), None: (b"x y z", 0)}
     assert cut_repeated_passages(documents.limit(0)).count() == 0
     assert cut_repeated_strings(documents.limit(0)).count() == 0
+
+
+def test_rows_of_one_id_share_places(spark):
+    # Made-up rows: a repeated id whose second text is shorter than the spans found in the first.
+    documents = spark.createDataFrame([(1, "x y z x y z"), (1, "x")], "doc_id long, text string")
+    assert sorted((r.text, r.n_removed) for r in cut_repeated_passages(documents, 3).collect()) == [("x", 0), ("x y z", 3)]
+    assert sorted(bytes(r.kept) for r in cut_repeated_strings(documents, 4).collect()) == [b"", b" "]
