@@ -36,3 +36,11 @@ def test_training_set_from_prices_alone(spark):
     built = {r.ticker for r in ts.build_training_set(spark, root).select("ticker").distinct().collect()}
     listed = {r.ticker for r in stages.assets(spark, root).select("ticker").collect()}
     assert set(skipped) == listed - built and set(skipped.values()) <= {"no_data", "short_history", "no_sequences"}
+
+
+def test_forecast_gaps_say_what_is_missing(spark):
+    root = data_dir("sf0.01")
+    gaps = {r.ticker: (r.lacks_data, r.lacks_scaler, r.lacks_model) for r in ts.forecast_gaps(spark, root).collect()}
+    skipped = {r.ticker: r.reason for r in ts.skipped_tickers(spark, root).collect()}
+    missing = {"no_data": (True, True, True), "short_history": (False, True, True), "no_sequences": (False, False, True)}
+    assert gaps and gaps == {ticker: missing[reason] for ticker, reason in skipped.items()}

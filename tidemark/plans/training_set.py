@@ -216,6 +216,21 @@ def skipped_tickers(spark: SparkSession, root: str) -> DataFrame:
     return run_training_set(spark, root, new_work_dir(spark, "training-set"))["skipped"]
 
 
+def forecast_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers that cannot be forecast, with what each lacks: data, a scaler or a model.
+
+    Every ticker with training sequences gets a model, so one without sequences has none.
+    """
+    made = run_training_set(spark, root, new_work_dir(spark, "training-set"))
+    gaps = stages.assets(spark, root).select("ticker").distinct()
+    has = {"lacks_data": stages.clean_bars(spark, root), "lacks_scaler": made["scalers"],
+           "lacks_model": made["sequences"]}
+    for name, rows in has.items():
+        gaps = gaps.join(rows.select("ticker").distinct().withColumn(name, F.lit(False)), "ticker", "left")
+    return (gaps.select("ticker", *[F.coalesce(name, F.lit(True)).alias(name) for name in has])
+            .filter("lacks_data OR lacks_scaler OR lacks_model"))
+
+
 def validation_split(spark: SparkSession, root: str) -> DataFrame:
     """Fit or validate role of every training sequence."""
     return dataset.validation_split(sequences(spark, root))
