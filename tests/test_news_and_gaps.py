@@ -1,5 +1,5 @@
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.operators.sentiment import score_headlines_lexicon
+from tidemark.operators.sentiment import score_headlines_lexicon, score_headlines_model
 from tidemark.plans import bars, sentiment, stages
 from tidemark.plans import training_set as ts
 
@@ -44,3 +44,15 @@ def test_forecast_gaps_say_what_is_missing(spark):
     skipped = {r.ticker: r.reason for r in ts.skipped_tickers(spark, root).collect()}
     missing = {"no_data": (True, True, True), "short_history": (False, True, True), "no_sequences": (False, False, True)}
     assert gaps and gaps == {ticker: missing[reason] for ticker, reason in skipped.items()}
+
+
+def test_model_weighs_words_and_pairs(spark):
+    # Made-up weights and titles.
+    model = spark.createDataFrame([("up", 2000, 0, 0), ("not up", -3000, 2000, 0)],
+                                  "term string, positive long, negative long, neutral long")
+    titles = [(1, "Gold UP!"), (2, "gold not up"), (3, "gold"), (4, None), (5, "")]
+    headlines = spark.createDataFrame(titles, "headline_id long, title string").selectExpr("*", "current_date() AS date")
+    got = {r.headline_id: (r.label, round(r.sentiment_score, 4)) for r in score_headlines_model(headlines, model).collect()}
+    assert got == {1: ("positive", 0.787), 2: ("negative", -0.8438), 3: ("neutral", 0.0), 4: ("neutral", 0.0), 5: ("neutral", 0.0)}
+    root = data_dir("sf0.001")
+    assert sentiment.score_headlines_model(spark, root).count() == stages.filtered_headlines(spark, root).count()

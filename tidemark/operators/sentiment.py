@@ -172,6 +172,26 @@ def score_headlines_lexicon(headlines: DataFrame, lexicon: DataFrame) -> DataFra
                          signed_sentiment("label", "score").alias("sentiment_score"))
 
 
+def score_headlines_model(headlines: DataFrame, model: DataFrame) -> DataFrame:
+    """Label by a trained linear model: the weights of a title's words and word pairs, in thousandths.
+
+    The label with the highest sum wins and its softmax share is the confidence; neutral
+    wins ties, then positive. A title without known terms is neutral.
+    """
+    words = F.filter(F.split(F.lower("title"), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    pairs = F.transform("words", lambda w, i: F.concat(w, F.lit(" "), F.get("words", i + 1)))
+    terms = (headlines.select("headline_id", words.alias("words"))
+             .select("headline_id", F.explode(F.concat("words", pairs)).alias("term")))
+    labels = ["neutral", "positive", "negative"]
+    sums = terms.join(model, "term").groupBy("headline_id").agg(*[(F.sum(c) / 1000).alias(c) for c in labels])
+    scored = headlines.join(sums, "headline_id", "left").withColumns({c: F.coalesce(c, F.lit(0.0)) for c in labels})
+    best = F.greatest(*labels)
+    scored = scored.withColumns({
+        "label": F.when(F.col("neutral") == best, "neutral").when(F.col("positive") == best, "positive").otherwise("negative"),
+        "score": 1 / sum(F.exp(F.col(c) - best) for c in labels)})
+    return scored.select("headline_id", "date", "label", "score", signed_sentiment("label", "score").alias("sentiment_score"))
+
+
 def daily_sentiment_stats(scores: DataFrame) -> DataFrame:
     """Per publication day: mean, sample deviation and count of signed scores."""
     return (scores.filter(F.col("date").isNotNull()).groupBy("date")

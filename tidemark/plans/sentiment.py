@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import sentiment
 from tidemark.plans import stages
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import read_table, write_table
 
 # Reference SQL (DuckDB) for finance headlines with their parsed publication day.
 FILTERED_HEADLINES_CTE = """
@@ -116,6 +116,11 @@ def score_headlines_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return stages.scored_headlines(spark, root)
 
 
+def score_headlines_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every finance headline labelled by the trained word weights in ``sentiment_model``."""
+    return sentiment.score_headlines_model(stages.filtered_headlines(spark, root), read_table(spark, root, "sentiment_model"))
+
+
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean signed sentiment per publication day, over all finance headlines."""
     return sentiment.daily_sentiment(stages.scored_headlines(spark, root))
