@@ -14,7 +14,7 @@ def plain_cut(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            grams = frozenset(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+            grams = frozenset(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, len(words) > 0)))
             candidates = {o for g in grams for o in seen.get(g, ())}
             if not any(len(grams & o) >= 0.8 * len(grams | o) for o in candidates):
                 kept.append(line)
@@ -44,3 +44,11 @@ def test_changed_copies_short_lines_and_nulls(spark):
     assert {r.doc_id: r.text for r in got} == want and len(got) == len(rows) + 1
     assert got[0].asDict().keys() == {"doc_id", "text", "line"}
     assert without_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_repeated_short_lines_go(spark):
+    # Made-up lines of one to four words, and lines without words.
+    rows = [(1, "All rights reserved.\n\nend\n \nAll rights"), (2, "new\nAll  rights reserved.\n\nend\n \none two three four"),
+            (3, "one two three four\nend\none two three four five")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "new\n\n \none two three four", 3: "one two three four five"}

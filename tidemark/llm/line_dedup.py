@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its five-word shingles, rarest first. Two sets as alike as the
-threshold must share a shingle within a short prefix, be of similar size, and have
+A line is the set of its five-word shingles, rarest first; a shorter line is one shingle
+of all its words. Two sets as alike as the threshold must share a shingle within a short prefix, be of similar size, and have
 enough shingles left after the shared one; only such pairs are compared in full.
 
 A line that occurs a thousand times, slightly changed each time, would make a million
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.stages import store
-from tidemark.llm.text import (PLAIN_WORD, Words, find_words, list_column, order_within, text_slices, window_hashes,
-                               window_starts)
+from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, order_within, span_hashes,
+                               text_slices, window_hashes, window_starts)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -53,10 +53,11 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
-    """Lines of at least five words and their distinct shingles, rarest first.
+    """Lines with words and their distinct shingles, rarest first.
 
     Gives the line's text and number there, where its shingles start (plus the end), and
     the shingles. A shingle is as rare as its rarest word: its top six bits say how rare.
+    That of a shorter line stands alone, so it needs no such bits.
     """
     ends = np.flatnonzero(data == NEWLINE) + 1
     starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], ends]))
@@ -69,7 +70,10 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
     at = window_starts(words.first, SHINGLE)
     rarest = np.min([rarity[at + i] for i in range(SHINGLE)], axis=0) if len(at) else rarity[:0]
     shingle = (window_hashes(words.hash, SHINGLE)[at] >> np.uint64(6)) | (rarest << np.uint64(58))
-    line = words.text_of()[at]
+    counts = np.diff(words.first)
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    whole = span_hashes(words.hash, words.first[short], words.first[short + 1], WORD_BASE) >> np.uint64(6)
+    shingle, line = np.concatenate([shingle, whole]), np.concatenate([words.text_of()[at], short])
     order = order_within(line, shingle)
     shingle, line = shingle[order], line[order]
     new = np.ones(len(line), bool)
@@ -126,8 +130,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
     A line repeats another if the Jaccard similarity of their five-word shingles is
     ``similarity`` or more and the other comes first, by ``doc_id`` and line. Lines of
-    fewer than five words have no shingle and never repeat. Lines are judged on the given
-    texts: a line can repeat one that is itself a repetition. Null texts have no lines;
+    fewer than five words repeat only lines of the same words, and lines without words
+    never repeat. Lines are judged on the given texts: a line can repeat one that is itself a repetition. Null texts have no lines;
     rows without ``doc_id`` are left out, and rows of one ``doc_id`` share places.
     """
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "lines")
@@ -166,8 +170,10 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
                     & _may_match(F.col("one.size"), F.col("one.at"), F.col("other.size"), F.col("other.at"), similarity))
     near = store(settled.unionByName(matched(rest.select("one.key", F.col("other.key").alias("other")))), f"{work}/near")
 
-    firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
-    again = lines.select("doc_id", "line", "key").join(firsts, "key").join(near.withColumn("near", F.lit(True)), "key", "left")
+    # Stored, so that Spark can split the join where one short line is very common.
+    repeats = store(lines.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+                    .join(near.withColumn("near", F.lit(True)), "key", "left").filter("n > 1 or near"), f"{work}/repeats")
+    again = lines.select("doc_id", "line", "key").join(repeats, "key")
     return again.filter((place != F.col("first")) | F.col("near")).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
 
