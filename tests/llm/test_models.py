@@ -3,7 +3,7 @@ import os
 import numpy as np
 
 from tests.conftest import data_dir
-from tidemark.llm.language_model import document_scores, fit_language_model
+from tidemark.llm.language_model import _deal, document_scores, fit_language_model
 from tidemark.llm.recurrent import HIDDEN, Network
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -26,6 +26,12 @@ def test_held_out_texts_are_likelier_than_under_word_counts(spark):
     assert len(rows) == 1000 and held_out.score.sum() > 0.95 * held_out.base_score.sum()
 
 
+def test_copies_of_a_text_spread_over_replicas(spark):
+    copies = spark.range(20_000).selectExpr("'the same text' AS text")
+    dealt = [r["count"] for r in _deal(copies, 0.3, 6).groupBy("replica").count().collect()]
+    assert len(dealt) == 6 and all(800 < n < 1200 for n in dealt)
+
+
 def test_toxic_texts_score_higher(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
