@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tidemark.llm.packing import Schedule, pack
 
@@ -26,3 +27,20 @@ def test_every_window_has_its_share():
         served = [int(schedule.served(queue, np.int64(w))) for w in range(sum(sizes) // 512 + 2)]
         assert served[-1] == size
         assert all(abs(s - 512 * w * size / sum(sizes)) <= 1 for w, s in enumerate(served[:-1]))
+
+
+@pytest.mark.parametrize("large", [0, 3000])
+def test_small_sources_spread_over_the_windows(spark, large):
+    # Made-up texts: 200 small sources of one to eight documents, alone or beside a large source.
+    rows = [(s * 10 + i, "word " * 20, f"small{s:03}") for s in range(200) for i in range(1 + s % 8)]
+    small = len(rows)
+    rows += [(10_000 + i, "word " * 500, "large") for i in range(large)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    pieces = pack(documents, window=128).toPandas().sort_values(["sequence_id", "offset"])
+    assert (pieces.offset == pieces.groupby("sequence_id").length.cumsum() - pieces.length).all()
+    assert (pieces.groupby("sequence_id").length.sum().iloc[:-1] == 128).all()
+    place = pieces[pieces.doc_id < 10_000].groupby("doc_id").sequence_id.min() / (pieces.sequence_id.max() + 1)
+    assert len(place) == small and (np.abs(np.histogram(place, 4, (0, 1))[0] / small - 0.25) < 0.08).all()
+    for s in range(7, 200, 8):
+        own = np.sort(place[place.index // 10 == s])
+        assert (np.abs(own - (np.arange(8) + 0.5) / 8) < 0.15).all()

@@ -6,6 +6,9 @@ deficit is carried to the next window. As the shares are the queues' shares of a
 tokens, all queues run dry together, and the tokens served before any window have a
 closed form. So every document finds its windows alone: deficits carry over from
 task to task without a sequential pass.
+
+Sources too small for a queue of their own share one. Their documents stand in it whole,
+in the order in which they are due when all these sources advance at the same pace.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table, write_and_read
 
 WINDOW = 1024       # tokens in a window
+STEPS = 1024        # parts of the shared queue that are put in order on their own
 END_ID = 0          # follows each document
 RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,15 +66,15 @@ def _encode(ranks_file: str):
     return encode
 
 
-def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """Each source's queue and each queue's tokens.
+def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int], bool]:
+    """Each source's queue, each queue's tokens, and whether sources share the first queue.
 
-    A queue serves at least two tokens a window, so there are at most ``window / 2``;
-    smaller sources share the first queue.
+    A queue serves at least two tokens a window, so there are at most ``window / 2``.
+    Smaller sources share the first queue, if need be with the smallest of the others.
     """
     sources = tokens.groupBy("source").agg(F.sum("n").alias("n"))
     total = sources.agg(F.sum("n")).first()[0] or 0
-    large = sources.filter(F.col("n") * window >= 2 * total).orderBy("source").collect()
+    large = sources.filter(F.col("n") * window >= 2 * total).orderBy("n", "source").collect()
     rest = total - sum(r.n for r in large)
     own = rest * window >= 2 * total or not large
     sizes = [rest] * own + [r.n for r in large]
@@ -79,7 +83,25 @@ def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
     queue = F.lit(0)
     for i, r in enumerate(large):
         queue = F.when(F.col("source") == r.source, i + own).otherwise(queue)
-    return tokens.withColumn("queue", queue), sizes
+    return tokens.withColumn("queue", queue), sizes, rest > 0
+
+
+def _interleave(documents: DataFrame) -> DataFrame:
+    """Order the documents of the shared queue by how far their sources have come.
+
+    ``first``, a document's place in its source, becomes its place in the queue. At any
+    place, each source has had its share of the tokens, give or take a document. Sources
+    differ in when within a document it is due, so that sources of one document spread.
+    """
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    due = documents.withColumn("due", (F.col("first") + phase * F.col("n")) / F.col("source_tokens"))
+    due = due.withColumn("step", F.floor(F.col("due") * STEPS))
+    before = Window.partitionBy("queue").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = due.groupBy("queue", "step").agg(F.sum("n").alias("n")).select(
+        "step", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("step_start"))
+    within = Window.partitionBy("step").orderBy("due", "source", "first").rowsBetween(Window.unboundedPreceding, -1)
+    return (due.withColumn("earlier", F.coalesce(F.sum("n").over(within), F.lit(0))).join(F.broadcast(steps), "step")
+            .withColumn("first", F.col("step_start") + F.col("earlier")).select(*documents.columns))
 
 
 class Schedule:
@@ -149,6 +171,9 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     document's tokens, ``ids`` (little-endian 32-bit), ``doc_tokens`` with the end
     token, ``sequence_id`` and ``offset`` there. Only the last window can be short.
 
+    In every window each source has its share of the tokens. Only sources with a share
+    below two tokens a window keep their documents whole and follow it over many windows.
+
     A null text is empty and consists of its end token. A null source counts as an
     empty one. Repeated rows are packed each.
     """
@@ -159,24 +184,23 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     tokens = write_and_read(rows.mapInArrow(
         _encode(ranks_file), "doc_id long, source string, ids binary, n long, before long, task long"),
         f"{work}/tokens", None)
-    tokens, sizes = _queues(tokens, window)
+    tokens, sizes, shared = _queues(tokens, window)
     if not sum(sizes):
         return spark.createDataFrame([], PIECES)
 
-    # Where the part of a source that one task has tokenized begins in its queue.
-    parts = tokens.groupBy("queue", "task", "source").agg(F.sum("n").alias("n"))
-    tasks = parts.groupBy("queue", "task").agg(F.sum("n").alias("n"))
-    earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("queue", "task").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = tasks.select("queue", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("task_start"))
-    parts = parts.withColumn("part_start", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    starts = write_and_read(parts.join(tasks, ["queue", "task"]).select(
-        "task", "source", (F.col("task_start") + F.col("part_start")).alias("part_start")), f"{work}/starts", None)
+    # Where the part of a source that one task has tokenized begins in the source.
+    parts = tokens.groupBy("source", "task").agg(F.sum("n").alias("n"))
+    source = Window.partitionBy("source")
+    earlier = source.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = write_and_read(parts.select(
+        "task", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"),
+        F.sum("n").over(source).alias("source_tokens")), f"{work}/starts", None)
+    placed = tokens.join(starts, ["task", "source"]).withColumn("first", F.col("part_start") + F.col("before"))
+    if shared:
+        placed = placed.filter("queue > 0").unionByName(_interleave(placed.filter("queue = 0")))
 
     width = "<u2" if _tokenizer(ranks_file).n_vocab <= 1 << 16 else "<u4"
-    return tokens.join(starts, ["task", "source"]).select(
-        "doc_id", "ids", "n", "queue", (F.col("part_start") + F.col("before")).alias("first"),
-    ).mapInArrow(_place(Schedule(sizes, window), width), PIECES)
+    return placed.select("doc_id", "ids", "n", "queue", "first").mapInArrow(_place(Schedule(sizes, window), width), PIECES)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
