@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.stages import store
-from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, order_within, span_hashes,
-                               text_slices, window_hashes, window_starts)
+from tidemark.llm.text import PLAIN_WORD, WORD_BASE, find_words, gram_sets, list_column, text_slices
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -41,28 +40,13 @@ def prefix_length(similarity: float, recall: float) -> int:
     return length
 
 
-def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct n-grams, sorted, and their texts; a shorter text is one n-gram."""
-    text_of, counts = words.text_of(), np.diff(words.first)
-    at = window_starts(words.first, size)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    grams = np.concatenate([window_hashes(words.hash, size)[at],
-                            span_hashes(words.hash, words.first[short], words.first[short + 1], WORD_BASE)])
-    text = np.concatenate([text_of[at], short])
-    order = order_within(text, grams)
-    grams, text = grams[order], text[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
-    return grams[new], text[new]
-
-
 def _sketch(gram: int, length: int):
     seeds = np.random.default_rng(11).integers(1, 2**63, (TRIES, length), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
-                grams, text = _grams(find_words(data, offsets, PLAIN_WORD), gram)
+                grams, text = gram_sets(find_words(data, offsets, PLAIN_WORD), gram)
                 n = last - first
                 ends = np.searchsorted(text, np.arange(n + 1))
                 sets = [hashlib.blake2b(grams[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:])]
@@ -85,7 +69,7 @@ def _compare(gram: int, similarity: float):
         group = group.combine_chunks()
         n, chunks = group.num_rows, group.column("text").combine_chunks()
         parts = [(g, t + first) for first, _, data, offsets in text_slices(chunks)
-                 for g, t in [_grams(find_words(data, offsets, PLAIN_WORD), gram)]]
+                 for g, t in [gram_sets(find_words(data, offsets, PLAIN_WORD), gram)]]
         grams, text = (np.concatenate(x) for x in zip(*parts))
         sizes = np.bincount(text, minlength=n)
         known, column, seen = np.unique(grams, return_inverse=True, return_counts=True)
