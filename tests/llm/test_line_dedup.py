@@ -52,3 +52,24 @@ def test_repeated_short_lines_go(spark):
             (3, "one two three four\nend\none two three four five")]
     got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "new\n\n \none two three four", 3: "one two three four five"}
+
+
+def test_crowds_of_lines_that_are_not_quite_alike(spark):
+    # Made-up lines: one sentence with many words changed, differently each time, and a few close copies.
+    words = [f"w{i}" for i in range(60)]
+
+    def changed(seed, step):
+        return " ".join(f"{w}n{seed}" if i % step == seed % step else w for i, w in enumerate(words))
+
+    rows = [(i, changed(i, 20 + i % 5)) for i in range(60)] + [(100 + i, changed(i, 20 + i % 5) + " end") for i in range(0, 60, 7)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = plain_cut(rows)
+    assert {r.doc_id: r.text for r in got} == want and 9 <= sum(not t for t in want.values()) < 60
+
+
+def test_a_very_long_text_of_repeated_lines(spark):
+    # Made-up text; the further columns have names that the operator might use itself.
+    rows = [(1, "same old line here again\n" * 80_000, 7, 8)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _gone int, lines int")
+    got = without_repeated_lines(documents).first()
+    assert got.text == "same old line here again\n" and (got._gone, got.lines) == (7, 8)

@@ -4,9 +4,10 @@ A line is the set of its five-word shingles, rarest first; a shorter line is one
 of all its words. Two sets as alike as the threshold must share a shingle within a short prefix, be of similar size, and have
 enough shingles left after the shared one; only such pairs are compared in full.
 
-A line that occurs a thousand times, slightly changed each time, would make a million
-pairs. So every line is first compared with one line, the earliest that it shares most
-prefix shingles with, and only if it does not match that with all earlier candidates.
+Where a shingle stands in the prefixes of many lines, its lines are first compared with
+one of them, the earliest that they share most prefix shingles with. Those lines are then
+sorted anew by how many of them hold each shingle. The prefix of a line that was changed
+in many places now holds the changes, so that it meets only lines that share them.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.llm.stages import store
 from tidemark.llm.text import (PLAIN_WORD, WORD_BASE, Words, find_words, list_column, order_within, span_hashes,
@@ -27,6 +30,7 @@ from tidemark.sources.tables import read_table
 SHINGLE = 5             # words
 SIMILARITY = 0.8        # Jaccard similarity of the shingle sets
 COMMON_WORDS = 65_536   # words whose frequency the order of shingles looks at
+CROWD = 8               # lines with a common prefix shingle, beyond which they are sorted anew
 RARITY_BITS = 20        # of a word's hash, by which its frequency is looked up
 NEWLINE = 0x0A
 
@@ -92,13 +96,15 @@ def _lines(common: np.ndarray, similarity: float):
                 if not len(size):
                     continue
                 key = np.add.reduceat(shingle * np.uint64(0x9E3779B97F4A7C15) ^ (shingle >> np.uint64(29)), first[:-1])
+                bit = np.uint64(1) << (shingle * np.uint64(WORD_BASE) >> np.uint64(58))
+                parity = np.bitwise_xor.reduceat(bit, first[:-1]).view(np.int64)
                 length = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 line = np.repeat(np.arange(len(size)), length)
                 prefix = shingle[first[:-1][line] + np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text + first_text)), pa.array(number, pa.int32()), pa.array(key.view(np.int64)),
-                    pa.array(size, pa.int32()), list_column(line, pa.array(prefix.view(np.int64)), len(size)),
-                ], ["doc_id", "line", "key", "size", "prefix"])
+                    pa.array(size, pa.int32()), pa.array(parity), list_column(line, pa.array(prefix.view(np.int64)), len(size)),
+                ], ["doc_id", "line", "key", "size", "parity", "prefix"])
     return lines
 
 
@@ -118,11 +124,33 @@ def _sets(common: np.ndarray):
     return sets
 
 
-def _may_match(size: Column, at: Column, other_size: Column, other_at: Column, similarity: float) -> Column:
-    """Length and positional filter for lines that share the shingles at these places."""
-    overlap = (size + other_size) * (similarity / (1 + similarity)) - 1e-6
-    return ((F.least(size, other_size) >= F.greatest(size, other_size) * similarity - 1e-6)
-            & (F.least(size - at, other_size - other_at) >= overlap))
+def _may_match(one: str, other: str, similarity: float) -> Column:
+    """Length, positional and parity filter for lines that share the shingles at these places.
+
+    Each shingle that only one of the lines holds changes one bit of the parity at most.
+    """
+    sizes = F.col(f"{one}.size") + F.col(f"{other}.size")
+    left = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.at") for x in (one, other)])
+    changed = F.bit_count(F.col(f"{one}.parity").bitwiseXOR(F.col(f"{other}.parity")))
+    return ((F.least(f"{one}.size", f"{other}.size") >= F.greatest(f"{one}.size", f"{other}.size") * similarity - 1e-6)
+            & (left >= sizes * (similarity / (1 + similarity)) - 1e-6) & (changed <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-6))
+
+
+def _pairs(placed: DataFrame, similarity: float) -> DataFrame:
+    """Lines that share a shingle with an earlier one that they may match."""
+    one, other = placed.alias("one"), placed.alias("other")
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & F.col("one.asks")
+                    & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))
+                    & _may_match("one", "other", similarity)).select("one.key", F.col("other.key").alias("other"))
+
+
+def _sorted_anew(sets: DataFrame, similarity: float) -> DataFrame:
+    """The prefixes of lines whose shingles are sorted by the number of these lines that hold them."""
+    held = sets.select("key", F.explode("shingles").alias("shingle")).repartition("shingle")
+    counted = held.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    length = F.size("all") - F.ceil(F.size("all") * similarity - 1e-9).cast("int") + 1
+    return (counted.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+            .select("key", F.posexplode(F.slice("all", F.lit(1), length)).alias("at", "it")).filter("it.n > 1").select("key", "at", "it.shingle"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -138,37 +166,38 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     common = _frequencies(texts)
     lines = store(texts.mapInArrow(
-        _lines(common, similarity), "doc_id long, line int, key long, size int, prefix array<long>"), f"{work}/lines")
-    place = F.struct("doc_id", "line")
+        _lines(common, similarity), "doc_id long, line int, key long, size int, parity long, prefix array<long>"), f"{work}/lines")
+    place, about = F.struct("doc_id", "line"), ["doc_id", "line", "key", "size", "parity"]
 
     # Shingles that stand in the prefixes of different lines, with the earliest such line.
-    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("one")).select("key", "one.*")
-    placed = distinct.select("doc_id", "line", "key", "size", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
-    earliest = placed.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "key", "size", "at")).alias("earliest")).filter("n > 1")
-    shared = store(placed.join(earliest.drop("n"), "shingle"), f"{work}/shared")
-    wanted = (shared.select("doc_id", "line", "key").distinct().groupBy("doc_id")
+    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("one")).select("key", "one.*")
+    placed = distinct.select(*about, F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
+    earliest = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct(*about, "at")).alias("earliest")).filter("n > 1")
+    shared = store(placed.join(earliest, "shingle"), f"{work}/shared")
+    crowded = shared.filter(F.col("n") > CROWD)
+    first = (crowded.withColumn("one", F.struct(*about, "at")).filter((F.col("key") != F.col("earliest.key")) & _may_match("one", "earliest", similarity))
+             .groupBy("key", F.col("earliest.key").alias("other")).agg(F.count("*").alias("n"))
+             .groupBy("key").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
+    few = shared.filter(F.col("n") <= CROWD).select(*about, "at", "shingle", F.lit(True).alias("asks"))
+    pairs = store(_pairs(few, similarity).unionByName(first).distinct(), f"{work}/pairs")
+    crowd = store(crowded.select(*about).distinct(), f"{work}/crowd")
+
+    keys = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).unionByName(crowd.select("key")).distinct()
+    wanted = (distinct.select("doc_id", "line", "key").join(keys, "key").groupBy("doc_id")
               .agg(F.collect_list(F.struct("line", "key")).alias("wanted")))
     sets = store(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-                          .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets")
+                 .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets")
 
     def matched(pairs: DataFrame) -> DataFrame:
-        both = (pairs.distinct().join(sets, "key").withColumnRenamed("shingles", "own")
+        both = (pairs.join(sets, "key").withColumnRenamed("shingles", "own")
                 .join(sets.select(F.col("key").alias("other"), "shingles"), "other"))
         common_ones = F.size(F.array_intersect("own", "shingles"))
         return both.filter(common_ones >= similarity * (F.size("own") + F.size("shingles") - common_ones) - 1e-6).select("key").distinct()
 
-    # First against the one line that is the earliest for most of the shared shingles.
-    first = (shared.filter((F.col("key") != F.col("earliest.key")) & _may_match(
-        F.col("size"), F.col("at"), F.col("earliest.size"), F.col("earliest.at"), similarity))
-        .groupBy("key", F.col("earliest.key").alias("other")).agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
-    settled = store(matched(first), f"{work}/settled")
-    one, other = shared.join(settled, "key", "left_anti").alias("one"), shared.alias("other")
-    rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
-                    & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))
-                    & _may_match(F.col("one.size"), F.col("one.at"), F.col("other.size"), F.col("other.at"), similarity))
-    near = store(settled.unionByName(matched(rest.select("one.key", F.col("other.key").alias("other")))), f"{work}/near")
+    settled = store(matched(pairs), f"{work}/settled")
+    crowd = crowd.join(settled.withColumn("asks", F.lit(False)), "key", "left").withColumn("asks", F.coalesce("asks", F.lit(True)))
+    anew = store(_sorted_anew(sets.join(crowd.select("key"), "key"), similarity).join(crowd, "key"), f"{work}/anew")
+    near = store(settled.unionByName(matched(_pairs(anew, similarity).distinct())), f"{work}/near")
 
     # Stored, so that Spark can split the join where one short line is very common.
     repeats = store(lines.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first"))
@@ -177,15 +206,25 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     return again.filter((place != F.col("first")) | F.col("near")).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    """The texts without the lines of these numbers."""
+    def cut(text: str, gone: np.ndarray) -> str:
+        parts = np.array(text.split("\n"), object)
+        return "\n".join(np.delete(parts, gone))
+    return pd.Series([None if text is None else cut(text, gone) for text, gone in zip(texts, lines)], dtype=object)
+
+
 def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with their ``text`` cut by :func:`repeated_lines`, all columns kept.
 
     A document whose lines all go keeps its row with an empty text. Null texts stay null.
     """
-    gone = repeated_lines(documents, similarity).select(F.col("doc_id").alias("_gone_id"), F.col("lines").alias("_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return (documents.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).drop("_gone_id", "_gone"))
+    rows = documents.select(F.struct("*").alias("row"))
+    gone = repeated_lines(documents, similarity).select("doc_id", "lines")
+    met = rows.join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
+    left = _without(F.when(F.col("lines").isNotNull(), F.col("row.text")), F.col("lines"))
+    return met.select(F.col("row").withField("text", F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(left)).alias("row")).select("row.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
