@@ -32,9 +32,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates, and rows without an id."""
-    later = near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each class of near duplicates, and rows without an id.
+
+    Rows that share an id are one document, of which one row stays.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+    found = write_and_read(found.filter("class_id != doc_id or n > 1"), new_work_dir(spark, "later"), None)
+    again = docs.join(found.filter("class_id = doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns).unionByName(again.select(*docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
