@@ -12,6 +12,7 @@ even if every later term counted in full, so the result is that of scoring all d
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,16 @@ from tidemark.sources.tables import read_table
 BEST = 10
 SEGMENT_BYTES = 8_000_000
 BUNDLE_ITEMS = 256
+MARK_BITS = 20      # of a term's hash, by which terms that no item holds are left out of the index
 OWNED_SHARES = (0.01, 0.05, 0.25)   # of the documents that hold a term: where the next stage takes over
 FULL = 1_000_000                    # no term's frequency counts for more than this times its weight
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per term and segment, and one without a term that lists the segment's documents."""
+def _index(batches: Iterator[pa.RecordBatch], asked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row per term and segment, and one without a term that lists the segment's documents.
+
+    ``asked`` marks the first bits of the hashes of terms that some item holds.
+    """
     segment = 0
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column(1), SEGMENT_BYTES):
@@ -40,9 +45,10 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_id = np.argsort(ids, kind="stable")
             place = np.empty(len(ids), np.int64)
             place[by_id] = np.arange(len(ids))
-            doc, lengths = place[words.text_of()], np.diff(words.first)
-            order = order_within(doc, words.hash)
-            doc, term = doc[order], words.hash[order]
+            sought, lengths = asked[words.hash >> np.uint64(64 - MARK_BITS)], np.diff(words.first)
+            doc, term = place[words.text_of()[sought]], words.hash[sought]
+            order = order_within(doc, term)
+            doc, term = doc[order], term[order]
             new = np.ones(len(doc), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (term[1:] != term[:-1])
             start = np.flatnonzero(new)
@@ -128,12 +134,14 @@ def search(documents: DataFrame, items: DataFrame, best: int = BEST) -> DataFram
     """
     work = new_work_dir(documents.sparkSession, "search")
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    index = store(texts.mapInArrow(_index, "number long, term long, n_docs long, docs array<int>, counts array<int>, lengths array<int>, ids array<long>")
+    asked = store(items.select("item_id", "text").mapInArrow(_terms, f"item {items.schema['item_id'].dataType.simpleString()}, term long").distinct(), f"{work}/asked")
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[asked.select(F.shiftrightunsigned("term", 64 - MARK_BITS).alias("mark")).distinct().toPandas()["mark"].to_numpy(np.int64)] = True
+    index = store(texts.mapInArrow(partial(_index, asked=marks), "number long, term long, n_docs long, docs array<int>, counts array<int>, lengths array<int>, ids array<long>")
                   .withColumn("segment", F.spark_partition_id() * F.lit(2**32) + F.col("number")).drop("number"), f"{work}/index")
     directory = index.filter("term is null")
     n_docs, n_terms = directory.agg(F.sum("n_docs"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()
 
-    asked = store(items.select("item_id", "text").mapInArrow(_terms, f"item {items.schema['item_id'].dataType.simpleString()}, term long").distinct(), f"{work}/asked")
     bundles = max(1, -(-asked.select("item").distinct().count() // BUNDLE_ITEMS))
     share = F.col("n") / (n_docs or 1)
     weighed = asked.join(index.filter("term is not null").groupBy("term").agg(F.sum("n_docs").alias("n")), "term").select(
