@@ -114,13 +114,15 @@ def _sets(common: np.ndarray):
             for first_text, last_text, data, offsets in text_slices(batch.column(1)):
                 text, number, first, shingle = _shingles(data, offsets, common)
                 at = {(t, n): i for i, (t, n) in enumerate(zip(text.tolist(), number.tolist()))}
-                keys, found = [], []
+                texts, lines, found = [], [], []
                 for t, wanted in enumerate(batch.column(2).slice(first_text, last_text - first_text).to_pylist()):
-                    for w in wanted:
-                        i = at[t, w["line"]]
-                        keys.append(w["key"])
-                        found.append(shingle[first[i]:first[i + 1]].view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
+                    for line in wanted:
+                        if (i := at.get((t, line))) is not None:    # rows of one id can differ
+                            texts.append(first_text + t)
+                            lines.append(line)
+                            found.append(shingle[first[i]:first[i + 1]].view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts, pa.int64())), pa.array(lines, pa.int32()),
+                                                  pa.array(found, pa.list_(pa.int64()))], ["doc_id", "line", "shingles"])
     return sets
 
 
@@ -141,16 +143,16 @@ def _pairs(placed: DataFrame, similarity: float) -> DataFrame:
     one, other = placed.alias("one"), placed.alias("other")
     return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & F.col("one.asks")
                     & (F.struct("other.doc_id", "other.line") < F.struct("one.doc_id", "one.line"))
-                    & _may_match("one", "other", similarity)).select("one.key", F.col("other.key").alias("other"))
+                    & _may_match("one", "other", similarity)).select(F.struct("one.doc_id", "one.line").alias("one"), F.struct("other.doc_id", "other.line").alias("other"))
 
 
 def _sorted_anew(sets: DataFrame, similarity: float) -> DataFrame:
     """The prefixes of lines whose shingles are sorted by the number of these lines that hold them."""
-    held = sets.select("key", F.explode("shingles").alias("shingle")).repartition("shingle")
+    held = sets.select("one", F.explode("shingles").alias("shingle")).repartition("shingle")
     counted = held.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
     length = F.size("all") - F.ceil(F.size("all") * similarity - 1e-9).cast("int") + 1
-    return (counted.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-            .select("key", F.posexplode(F.slice("all", F.lit(1), length)).alias("at", "it")).filter("it.n > 1").select("key", "at", "it.shingle"))
+    return (counted.groupBy("one").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+            .select("one", F.posexplode(F.slice("all", F.lit(1), length)).alias("at", "it")).filter("it.n > 1").select("one", "at", "it.shingle"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -160,44 +162,45 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     ``similarity`` or more and the other comes first, by ``doc_id`` and line. Lines of
     fewer than five words repeat only lines of the same words, and lines without words
     never repeat. Lines are judged on the given texts: a line can repeat one that is itself a repetition. Null texts have no lines;
-    rows without ``doc_id`` are left out, and rows of one ``doc_id`` share places.
+    rows without ``doc_id`` are left out, and rows of one ``doc_id`` count as copies of one row.
     """
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "lines")
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     common = _frequencies(texts)
     lines = store(texts.mapInArrow(
         _lines(common, similarity), "doc_id long, line int, key long, size int, parity long, prefix array<long>"), f"{work}/lines")
-    place, about = F.struct("doc_id", "line"), ["doc_id", "line", "key", "size", "parity"]
+    place, about = F.struct("doc_id", "line"), ["doc_id", "line", "size", "parity"]
 
     # Shingles that stand in the prefixes of different lines, with the earliest such line.
-    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("one")).select("key", "one.*")
+    distinct = lines.groupBy("key").agg(F.min(F.struct(*about, "prefix")).alias("one")).select("one.*")
     placed = distinct.select(*about, F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
     earliest = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct(*about, "at")).alias("earliest")).filter("n > 1")
     shared = store(placed.join(earliest, "shingle"), f"{work}/shared")
     crowded = shared.filter(F.col("n") > CROWD)
-    first = (crowded.withColumn("one", F.struct(*about, "at")).filter((F.col("key") != F.col("earliest.key")) & _may_match("one", "earliest", similarity))
-             .groupBy("key", F.col("earliest.key").alias("other")).agg(F.count("*").alias("n"))
-             .groupBy("key").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
-    few = shared.filter(F.col("n") <= CROWD).select(*about, "at", "shingle", F.lit(True).alias("asks"))
+    hub = F.struct("earliest.doc_id", "earliest.line")
+    first = (crowded.withColumn("one", F.struct(*about, "at")).filter((place != hub) & _may_match("one", "earliest", similarity))
+             .groupBy(place.alias("one"), hub.alias("other")).agg(F.count("*").alias("n"))
+             .groupBy("one").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
+    few = shared.filter(F.col("n") <= CROWD).withColumn("asks", F.lit(True))
     pairs = store(_pairs(few, similarity).unionByName(first).distinct(), f"{work}/pairs")
-    crowd = store(crowded.select(*about).distinct(), f"{work}/crowd")
+    crowd = store(crowded.select(place.alias("one"), *about).distinct(), f"{work}/crowd")
 
-    keys = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).unionByName(crowd.select("key")).distinct()
-    wanted = (distinct.select("doc_id", "line", "key").join(keys, "key").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("line", "key")).alias("wanted")))
+    wanted = (pairs.select("one.*").unionByName(pairs.select("other.*")).unionByName(crowd.select("one.*")).distinct()
+              .groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
     sets = store(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-                 .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets")
+                 .mapInArrow(_sets(common), "doc_id long, line int, shingles array<long>").select(place.alias("one"), "shingles"), f"{work}/sets")
 
     def matched(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(sets, "key").withColumnRenamed("shingles", "own")
-                .join(sets.select(F.col("key").alias("other"), "shingles"), "other"))
+        both = (pairs.join(sets, "one").withColumnRenamed("shingles", "own")
+                .join(sets.select(F.col("one").alias("other"), "shingles"), "other"))
         common_ones = F.size(F.array_intersect("own", "shingles"))
-        return both.filter(common_ones >= similarity * (F.size("own") + F.size("shingles") - common_ones) - 1e-6).select("key").distinct()
+        return both.filter(common_ones >= similarity * (F.size("own") + F.size("shingles") - common_ones) - 1e-6).select("one").distinct()
 
     settled = store(matched(pairs), f"{work}/settled")
-    crowd = crowd.join(settled.withColumn("asks", F.lit(False)), "key", "left").withColumn("asks", F.coalesce("asks", F.lit(True)))
-    anew = store(_sorted_anew(sets.join(crowd.select("key"), "key"), similarity).join(crowd, "key"), f"{work}/anew")
-    near = store(settled.unionByName(matched(_pairs(anew, similarity).distinct())), f"{work}/near")
+    crowd = crowd.join(settled.withColumn("asks", F.lit(False)), "one", "left").withColumn("asks", F.coalesce("asks", F.lit(True)))
+    anew = store(_sorted_anew(sets.join(crowd.select("one"), "one"), similarity).join(crowd, "one").drop("one"), f"{work}/anew")
+    near = settled.unionByName(matched(_pairs(anew, similarity).distinct())).select("one.*")
+    near = store(lines.select("doc_id", "line", "key").join(near, ["doc_id", "line"]).select("key").distinct(), f"{work}/near")
 
     # Stored, so that Spark can split the join where one short line is very common.
     repeats = store(lines.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first"))
