@@ -3,23 +3,35 @@
 import datetime as dt
 
 from tidemark.operators import ingest, reports
+from tidemark.plans import bars as bar_jobs
 from tidemark.sources import files
 from tidemark.sources.tables import read_optional, write_and_read
 
 
-def test_bar_csv_round_trip_keeps_symbols(spark, tmp_path):
-    bars = spark.createDataFrame(
-        [("M&M.NS", "2020-01-01", 1.0, 2.0, 0.5, 1.5, 10),
-         ("ABC.NS", "2020-01-01", 3.0, 4.0, 2.5, 3.5, 20)],
-        "ticker string, bar_time string, open double, high double, low double, close double, "
-        "volume bigint")
-    folder = str(tmp_path / "csv")
-    (tmp_path / "csv").mkdir()
-    for t in ("M&M.NS", "ABC.NS"):     # one file per ticker, named after it
-        bars.filter(bars.ticker == t).drop("ticker").toPandas().to_csv(
-            tmp_path / "csv" / f"{t}.csv", index=False)
-    got = sorted((r["ticker"], r["close"]) for r in files.read_bar_csvs(spark, folder).collect())
-    assert got == [("ABC.NS", 3.5), ("M&M.NS", 1.5)]
+def test_price_files_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "AB&CD.NS.csv").write_text(
+        "Date,Close,High,Low,Open,Volume\n2019-03-05 00:00:00+05:30,0.1,2.5,,1.0000000000000002,10\n2019-03-06,3.5,4,2,3,\n")
+    (tmp_path / "A+B.csv.csv").write_text("date,VOLUME,open,high,low,close\r\n2019-03-05,20,1,2,0.5,1.5\r\n")
+    (tmp_path / "EMPTY.NS.csv").write_text("Date,Close,High,Low,Open,Volume\n")
+    # Deliberately broken files.
+    (tmp_path / "NOCLOSE.csv").write_text("Date,Open,High,Low,Volume\n2019-03-05,1,2,0.5,20\n")
+    (tmp_path / "CUT.csv").write_text("Date,Close,High,Low,Open,Volume\n2019-03-05,1,2\n")
+    (tmp_path / "BYTES.csv").write_bytes(b"Date,\xff\xfe\x00")
+    bars = bar_jobs.import_price_files(spark, str(tmp_path), str(tmp_path / "bars"), str(tmp_path / "report"))
+    day = dt.date(2019, 3, 5)
+    assert sorted(tuple(r) for r in bars.select("ticker", "date", "open", "high", "low", "close", "volume").collect()) == [
+        ("A+B.csv", day, 1.0, 2.0, 0.5, 1.5, 20), ("AB&CD.NS", day, 1.0000000000000002, 2.5, None, 0.1, 10),
+        ("AB&CD.NS", dt.date(2019, 3, 6), 3.0, 4.0, 2.0, 3.5, None)]
+    reasons = {r.ticker: r.reason for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert set(reasons) == {"NOCLOSE", "CUT", "BYTES"} and reasons["NOCLOSE"] == "no column close"
+
+
+def test_written_bar_files_are_read_back(spark, tmp_path):
+    rows = [(t, dt.date(2020, 1, 1), 1.0, 2.0, 0.5, 1.5, 10) for t in ("M&M.NS", "A+B=C", "50%")]
+    bars = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, close double, volume bigint")
+    files.write_bar_csvs(bars, str(tmp_path / "csv"))
+    back = files.read_price_files(spark, str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in back.select(*bars.columns).collect()) == sorted(rows)
 
 
 def test_partitioned_round_trip_and_optional_tables(spark, tmp_path):

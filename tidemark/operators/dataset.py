@@ -107,6 +107,25 @@ def model_rows(features: DataFrame, sentiment: DataFrame | None,
                                                 "target_log_returns", "split")
 
 
+def rows_known_that_day(features: DataFrame, daily: DataFrame, min_rows: int = MIN_ROWS,
+                        train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Model rows and lookbacks in which nothing looks ahead of the row's own day.
+
+    Sentiment is that of the same day (0 without news), with nothing filled from later
+    days, and the volatility that sets the lookback comes from training rows only. Rows
+    need only the model features and the target.
+    """
+    news = daily.select("date", "daily_sentiment_score", "news_volume")
+    rows = next_return_target(features).join(F.broadcast(news), "date", "left").fillna(0, SENTIMENT_FEATURES)
+    rows = rows.dropna(subset=[*MODEL_FEATURES, "target_log_returns"])
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(_whole_ticker())).filter(F.col("_n") >= min_rows)
+    train = F.row_number().over(_by_date()) <= F.floor(F.col("_n") * F.lit(train_fraction))
+    rows = rows.withColumn("split", F.when(train, "train").otherwise("test"))
+    volatility = F.stddev_samp(F.when(F.col("split") == "train", F.col("log_returns"))).over(_whole_ticker())
+    return (rows.withColumn("volatility", volatility).withColumn("lookback", dynamic_lookback("ticker", "volatility"))
+            .select("ticker", "date", *MODEL_FEATURES, "target_log_returns", "split", "volatility", "lookback"))
+
+
 def with_lookback(rows: DataFrame) -> DataFrame:
     """Add each ticker's return volatility (all its rows) and its sequence length."""
     vol = F.stddev_samp("log_returns").over(_whole_ticker())
@@ -179,9 +198,13 @@ def scaled_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
-                   max_lookback: int = MAX_LOOKBACK, carry: tuple[str, ...] = ()) -> DataFrame:
+                   max_lookback: int = MAX_LOOKBACK, carry: tuple[str, ...] = (),
+                   through_label: bool = False) -> DataFrame:
     """Windows of the previous L scaled rows, labelled with the current row.
 
+    With ``through_label`` a window ends on the labelled row itself, the newest one known
+    when its forecast is made.
+
     Per ticker and split, row i (i > L) gets x = rows i-L .. i-1, oldest first; its
     own target and close are the label. Tickers without both a train and a test
     sequence are dropped. ``lookbacks`` supplies L per ticker when ``scaled``
@@ -190,7 +213,8 @@ def make_sequences(scaled: DataFrame, lookbacks: DataFrame | None = None,
     df = scaled if "lookback" in scaled.columns else scaled.join(
         lookbacks.select("ticker", "lookback"), "ticker")
     w = Window.partitionBy("ticker", "split").orderBy("date")
-    history = F.collect_list("x").over(w.rowsBetween(-max_lookback, -1))
+    newest = 0 if through_label else -1
+    history = F.collect_list("x").over(w.rowsBetween(newest + 1 - max_lookback, newest))
     df = df.withColumn("_h", history).filter(F.size("_h") >= F.col("lookback"))
     df = df.withColumn("x", F.slice("_h", -F.col("lookback"), F.col("lookback")))
     has_train = F.max((F.col("split") == "train").cast("int")).over(_whole_ticker())

@@ -79,3 +79,21 @@ def recent_predictions(priced: DataFrame, n: int = RECENT_PREDICTIONS) -> DataFr
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("date").desc()))
     return (priced.withColumn("_r", rank).filter(F.col("_r") <= n)
             .select("ticker", "date", "actual_price", "pred_price"))
+
+
+def trading_results(df: DataFrame, forecast: str = "blended", actual: str = "target_log_returns") -> DataFrame:
+    """Per ticker, what trading on the forecasts would have earned, beside simply holding.
+
+    The asset is held on rows whose forecast is above 0, without costs. Values are
+    followed as running sums of log returns; the drawdown is the largest fall below the
+    highest value so far, the start included.
+    """
+    gain = F.when(F.col(forecast) > 0, F.col(actual)).otherwise(0.0)
+    so_far = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_value", F.sum(gain).over(so_far))
+    df = df.withColumn("_fall", F.greatest(F.lit(0.0), F.max("_value").over(so_far)) - F.col("_value"))
+    return df.groupBy("ticker").agg(
+        F.count("*").alias("test_rows"), F.count_if(F.col(forecast) > 0).alias("held_rows"),
+        F.avg((F.signum(forecast) == F.signum(actual)).cast("double")).alias("hit_rate"),
+        F.expm1(F.sum(gain)).alias("strategy_return"), F.expm1(F.sum(actual)).alias("holding_return"),
+        (-F.expm1(-F.max("_fall"))).alias("max_drawdown"))

@@ -8,6 +8,8 @@ ordered as a whole for the trend columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ LATEST_HEADLINES = 30000
 # Label and confidence given to a headline no lexicon term matches.
 NO_MATCH_LABEL, NO_MATCH_SCORE = "neutral", 0.7
 
+# Characters by which lexicon terms are looked up in a title.
+KEY_CHARS = 4
+# The largest lexicon that is sent to all tasks whole; beyond it, both sides are shuffled.
+BROADCAST_TERMS = 100_000
+
 SENTIMENT_COLUMNS = ["date", "daily_sentiment_score", "sentiment_volatility", "news_volume",
                      "sentiment_ma_5", "sentiment_momentum", "news_volume_ma"]
 
@@ -147,23 +154,28 @@ def latest_headlines(filtered: DataFrame, n: int | None = LATEST_HEADLINES) -> D
     return whole.unionByName(_cut_within_day(filtered.filter(same_day), keep))
 
 
+def _parts(size: int, longest: int) -> Column:
+    """The title from each position that leaves ``size`` characters, ``longest`` at most."""
+    return F.transform(F.sequence(F.lit(1), F.length("title") - size + 1), lambda i: F.substring("title", i, longest))
+
+
 def score_headlines_lexicon(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Stand-in scorer: the best-scoring lexicon term that the lower-cased title contains.
 
     Ties go to the smaller term; no match is neutral with confidence 0.7. The
-    signed score is +score, -score or 0 by label. Terms are found by an equi-join on
-    their first characters, as many as the shortest term has, from every position of
-    the title, so a lexicon of any size takes the same path.
+    signed score is +score, -score or 0 by label. Terms are found from every position of
+    the title by an equi-join on their first ``KEY_CHARS`` characters. Shorter terms are
+    keyed by all of theirs, so they do not widen the search for longer ones.
     """
-    terms = lexicon.select("term", "label", "score").filter(F.length("term") > 0)
-    bounds = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).first()
-    shortest, longest = bounds[0] or 1, bounds[1] or 1
-    titles = headlines.select("headline_id", F.lower("title").alias("title")).filter(F.length("title") >= shortest)
-    parts = titles.select("headline_id", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("title") - shortest + 1),
-        lambda i: F.substring("title", i, longest))).alias("part"))
-    found = parts.join(terms, (F.substring("part", 1, shortest) == F.substring("term", 1, shortest))
-                       & F.col("part").startswith(F.col("term")))
+    terms = lexicon.select("term", "label", "score").filter(F.length("term") > 0).withColumn("key", F.substring("term", 1, KEY_CHARS))
+    sizes = terms.agg(F.sort_array(F.collect_set(F.length("key"))), F.max(F.length("term")), F.count("*")).first()
+    # Spark would underestimate the exploded titles and might broadcast them instead.
+    terms = F.broadcast(terms) if sizes[2] <= BROADCAST_TERMS else terms.hint("merge")
+    titles = headlines.select("headline_id", F.lower("title").alias("title"))
+    parts = [titles.filter(F.length("title") >= size).select("headline_id", F.explode(_parts(size, sizes[1] if size == KEY_CHARS else size)).alias("part"))
+             .select("headline_id", "part", F.substring("part", 1, size).alias("key")) for size in sizes[0] or [KEY_CHARS]]
+    found = reduce(DataFrame.unionByName, [p.join(terms.filter(F.length("key") == size), "key").filter(F.col("part").startswith(F.col("term")))
+                                           for p, size in zip(parts, sizes[0] or [KEY_CHARS])])
     best = found.groupBy("headline_id").agg(F.min(F.struct(-F.col("score"), "term", "label", "score")).alias("_best"))
     scored = headlines.join(best, "headline_id", "left").withColumns({
         "label": F.coalesce("_best.label", F.lit(NO_MATCH_LABEL)),
@@ -243,3 +255,35 @@ def build_sentiment(raw: DataFrame, lexicon: DataFrame, n: int | None = LATEST_H
                     keywords=FINANCE_KEYWORDS) -> DataFrame:
     """Raw headlines -> daily sentiment feature table (filter, latest n, score, trend, fill)."""
     return sentiment_from_filtered(filter_headlines(raw, keywords), lexicon, n)
+
+
+def news_since_last_row(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each row with the headlines dated after its ticker's previous row, up to its own day.
+
+    Adds ``sentiment``, their mean score, and ``news_volume``; a ticker's first row and rows
+    without headlines are left out. News of weekends and holidays so counts for the next
+    trading row. Tickers share most of their calendar, so each span between two days is
+    added up once for all of them. Scores are added as decimals, so that equal ones have
+    equal means.
+    """
+    rows = rows.withColumn("after", F.lag("date").over(Window.partitionBy("ticker").orderBy("date"))).filter("after is not null")
+    days = scores.filter("date is not null").groupBy(F.col("date").alias("day")).agg(
+        F.sum(F.col("sentiment_score").cast("decimal(20,12)")).alias("total"), F.count("*").alias("n"))
+    spans = rows.select("after", "date").distinct()
+    spans = (spans.withColumn("day", F.explode(F.sequence(F.date_add("after", 1), F.col("date")))).join(days, "day")
+             .groupBy("after", "date").agg((F.sum("total") / F.sum("n")).cast("double").alias("sentiment"), F.sum("n").alias("news_volume")))
+    return rows.join(spans, ["after", "date"]).drop("after")
+
+
+def news_return_correlation(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per ticker: does the news since the last row foretell the next return?
+
+    ``days`` and ``news_volume`` count what the correlation is taken over. It is NULL below two
+    days, and when the news or the returns are the same throughout.
+    """
+    found = news_since_last_row(rows, scores).filter("target_log_returns is not null").groupBy("ticker").agg(
+        F.count("*").alias("days"), F.sum("news_volume").alias("news_volume"), F.corr("sentiment", "target_log_returns").alias("r"),
+        ((F.min("sentiment") < F.max("sentiment")) & (F.min("target_log_returns") < F.max("target_log_returns"))).alias("varies"))
+    return rows.select("ticker").distinct().join(found, "ticker", "left").select(
+        "ticker", F.coalesce("days", F.lit(0)).alias("days"), F.coalesce("news_volume", F.lit(0)).alias("news_volume"),
+        F.when(F.col("varies"), F.col("r")).alias("correlation"))

@@ -8,10 +8,15 @@ checked exactly. The trained ensemble uses the same steps (see ``forecasting``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import dataset, evaluation, neighbors
-from tidemark.plans import training_set
+from tidemark.operators import dataset, evaluation, neighbors, reports, sentiment
+from tidemark.operators.ranking import with_positions
+from tidemark.plans import stages, training_set
 from tidemark.plans.training_set import TRAINING_SET_CTE
+from tidemark.session import new_work_dir
+from tidemark.sources.runs import read_runs, save_runs
+from tidemark.sources.tables import read_table
 
 _WITH = "WITH RECURSIVE " + TRAINING_SET_CTE
 
@@ -84,9 +89,10 @@ priced AS (SELECT ticker, close * exp(target_log_returns) AS actual_price, close
 """ + _errors_sql("priced")
 
 
-def stand_in_sequences(spark: SparkSession, root: str) -> DataFrame:
+def stand_in_sequences(spark: SparkSession, root: str, all_news: bool = False) -> DataFrame:
     """Sequences carrying ``base``, the stand-in prediction for each label row."""
-    rows = evaluation.previous_return(dataset.with_lookback(training_set.model_rows(spark, root)))
+    rows = training_set.model_rows_all_news(spark, root) if all_news else training_set.model_rows(spark, root)
+    rows = evaluation.previous_return(dataset.with_lookback(rows))
     return dataset.make_sequences(dataset.scaled_rows(rows, carry=("base",)), carry=("base",))
 
 
@@ -149,3 +155,55 @@ def write_metrics(spark: SparkSession, root: str, path: str) -> DataFrame:
     write_table(backtest_metrics(spark, root), path)
     return spark.read.parquet(path)
 
+
+
+BLENDED = ("base", "close", "target_log_returns")
+
+
+def blended_all_news(spark: SparkSession, root: str) -> DataFrame:
+    """Blended stand-in predictions over the test period, with the news of all years."""
+    return evaluation.blend_predictions(neighbors.neighbor_rows(stand_in_sequences(spark, root, all_news=True), carry=BLENDED))
+
+
+def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the gain of trading on the forecasts over the test period, and of holding."""
+    return evaluation.trading_results(blended_all_news(spark, root))
+
+
+def backtest_no_lookahead(spark: SparkSession, root: str) -> DataFrame:
+    """Price errors per ticker when forecasts use only what was known on their day."""
+    daily = sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root))
+    rows = dataset.rows_known_that_day(stages.features(spark, root), stages.reused(daily, None))
+    scaled = dataset.scaled_rows(rows.withColumn("base", F.col("log_returns")), carry=("base",))
+    windows = dataset.make_sequences(scaled, carry=("base",), through_label=True)
+    windows = stages.reused(windows)
+    blended = evaluation.with_prices(evaluation.blend_predictions(neighbors.neighbor_rows(windows, carry=BLENDED)), "blended")
+    blended = stages.reused(blended)
+    counts = blended.groupBy("ticker").agg(F.count("*").alias("test_rows"))
+    lookbacks = windows.groupBy("ticker").agg(F.first("lookback").alias("lookback"))
+    metrics = evaluation.price_errors(blended).join(counts, "ticker").join(lookbacks, "ticker").select(
+        "ticker", "lookback", "test_rows", "mape", "rmse", "mae", "r2_score")
+    return stages.reused(metrics, None)
+
+
+def new_run(metrics: DataFrame, earlier: DataFrame, file_path: str, store: str) -> DataFrame:
+    """Store metrics as a results file beside earlier runs, and set them beside the latest one.
+
+    Adds ``previous_mape``, the ticker's lowest in the latest earlier results file, and
+    ``mape_rank``, its position by the new ``mape``.
+    """
+    spark = metrics.sparkSession
+    save_runs(store, earlier)
+    save_runs(store, metrics.withColumns({"file_path": F.lit(file_path), "written_at": F.current_timestamp()}))
+    stored = read_runs(spark, store)[0].filter(F.col("file_path") == file_path).drop("file_path", "written_at")
+    named = earlier.filter(F.lower(reports.file_name(F.col("file_path"))).contains("metrics"))
+    previous = (reports.read_latest_metrics(earlier) if not named.isEmpty() else named).groupBy("ticker").agg(F.min("mape").alias("previous_mape"))
+    ranked, _ = with_positions(stored, "mape", "ticker")
+    return ranked.join(previous, "ticker", "left").select(
+        "ticker", "mape", "rmse", "mae", "r2_score", "previous_mape", (F.col("position") + 1).cast("int").alias("mape_rank"))
+
+
+def backtest_new_run(spark: SparkSession, root: str, file_path: str = "runs/2025-07-01/final_metrics.csv") -> DataFrame:
+    """Backtest on all news, stored as a new run and compared with the last one."""
+    metrics = evaluation.price_errors(evaluation.with_prices(blended_all_news(spark, root), "blended"))
+    return new_run(metrics, read_table(spark, root, "run_metrics"), file_path, new_work_dir(spark, "runs"))

@@ -41,7 +41,10 @@ def filtered_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_headlines(spark: SparkSession, root: str) -> DataFrame:
-    return sentiment.score_headlines_lexicon(filtered_headlines(spark, root), lexicon(spark, root))
+    # Written once, because scoring reads the headlines for the matches and for the result,
+    # and dealt over all cores, because it looks at every position of a title.
+    filtered = filtered_headlines(spark, root).repartition(spark.sparkContext.defaultParallelism, "headline_id")
+    return sentiment.score_headlines_lexicon(reused(filtered, None), lexicon(spark, root))
 
 
 def daily_sentiment_features(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dataset
+from tidemark.operators import dataset, sentiment
 from tidemark.plans import sentiment as sentiment_plans
 from tidemark.plans import stages
 from tidemark.plans.features import INDICATOR_ROWS_CTE
@@ -165,6 +165,16 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
     return _model_rows(spark, root)
 
 
+def model_rows_all_news(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows with sentiment from every finance headline of all years."""
+    return dataset.model_rows(_features(spark, root), stages.reused(sentiment_plans.sentiment_trend(spark, root), None))
+
+
+def news_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the correlation of news since the last trading row with the next return."""
+    return sentiment.news_return_correlation(stages.reused(next_return_target(spark, root)), stages.scored_headlines(spark, root))
+
+
 def ticker_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker: return volatility and the sequence length it implies."""
     return dataset.ticker_lookback(_model_rows(spark, root))

@@ -2,31 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-# Columns of a downloaded per-ticker bar file, by header name.
-BAR_CSV_SCHEMA = StructType([
-    StructField("bar_time", StringType()),
-    StructField("open", DoubleType()),
-    StructField("high", DoubleType()),
-    StructField("low", DoubleType()),
-    StructField("close", DoubleType()),
-    StructField("volume", LongType()),
-])
+# Value columns of a downloaded price file, by header name in lower case.
+PRICE_FILE_COLUMNS = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
 
 
-def read_bar_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan a folder of ``<ticker>.csv`` files; the ticker is the file name.
+def _price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ticker, lines and column places, and why it cannot be read, if so."""
+    path = F.col("path")
+    parent = F.regexp_extract(path, r"/ticker=([^/]+)/[^/]*$", 1)     # as written by write_bar_csvs
+    name = F.regexp_extract(path, r"([^/]*)\.csv$", 1)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
+             .select("path", F.when(parent != "", F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B")))).otherwise(name).alias("ticker"),
+                     F.split(F.try_validate_utf8(F.col("content").cast("string")), "\r?\n").alias("lines")))
+    header = F.transform(F.split(F.get("lines", F.lit(0)), ","), lambda c: F.lower(F.trim(c)))
+    files = files.withColumns({f"at_{c}": F.array_position(header, c).cast("int") - 1 for c in PRICE_FILE_COLUMNS})
+    files = files.withColumn("lines", F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda line: line != ""))
 
-    The first column is the day; ``ticker`` comes from the file name with its
-    ``.csv`` suffix removed and URL escapes (``M%26M.NS``) decoded.
+    def broken(line: Column) -> Column:
+        bad = _day(line).isNull()
+        for column, kind in PRICE_FILE_COLUMNS.items():
+            text = _field(line, column)
+            bad = bad | text.isNull() | ((text != "") & text.try_cast(kind).isNull())
+        return bad
+
+    missing = F.concat_ws(", ", *[F.when(F.col(f"at_{c}") < 0, F.lit(c)) for c in PRICE_FILE_COLUMNS])
+    return files.withColumn("reason", F.when(F.col("lines").isNull(), "not text").when(missing != "", F.concat(F.lit("no column "), missing))
+                            .when(F.exists("lines", broken), "a line that is not a bar"))
+
+
+def _field(line: Column, column: str) -> Column:
+    return F.get(F.split(line, ","), F.col(f"at_{column}"))
+
+
+def _day(line: Column) -> Column:
+    return F.substring(F.get(F.split(line, ","), F.lit(0)), 1, 10).try_cast("date")
+
+
+def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars from a folder of ``<ticker>.csv`` files, one row per line.
+
+    The first column is the day, of which the first ten characters count: an offset is
+    dropped, never applied. The other columns are found by each file's own header,
+    whatever their order and case; empty fields are NULL. Files listed by
+    :func:`unreadable_price_files` are passed over. A ticker's file is read as a whole.
     """
-    df = (spark.read.option("header", True).option("enforceSchema", False)
-          .schema(BAR_CSV_SCHEMA).csv(folder))
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
-    return df.select(F.url_decode(name).alias("ticker"), *BAR_CSV_SCHEMA.fieldNames())
+    lines = _price_files(spark, folder).filter("reason is null").withColumn("line", F.explode("lines"))
+    return lines.select("ticker", _day(F.col("line")).alias("date"),
+                        *[_field(F.col("line"), c).try_cast(kind).alias(c) for c, kind in PRICE_FILE_COLUMNS.items()])
+
+
+def unreadable_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, ticker and reason of each price file that cannot be read; files without a byte are not seen."""
+    return _price_files(spark, folder).filter("reason is not null").select("path", "ticker", "reason")
 
 
 def write_bar_csvs(df: DataFrame, folder: str) -> None:
