@@ -1,68 +1,53 @@
-"""The forecasting network and the ensemble jobs."""
+"""The forecaster and its jobs."""
 
 import datetime as dt
 import math
+import random
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import forecasting, recurrent
+from tidemark.operators import forecasting
 from tidemark.plans import forecasting as jobs
-
-
-def test_network_learns_a_planted_signal():
-    rng = np.random.default_rng(0)
-    x = rng.standard_normal((900, 10, 3))
-    y = 0.02 * np.tanh(x[:, -1, 0] + 0.5 * x[:, -2, 1])      # the next return follows the window
-    params, history, best = recurrent.fit(x[:600], y[:600], x[600:750], y[600:750], seed=1)
-    held_out = recurrent.predict(params, x[750:])
-    def loss(p):
-        return float(np.mean(np.abs(y[750:] - p) * recurrent.directional_weights(y[750:], p)))
-    assert loss(held_out) < 0.5 * loss(np.zeros_like(held_out))
-    assert history[best - 1][2] == min(h[2] for h in history)
-
-
-def test_early_stopping_and_seed_repeatability():
-    rng = np.random.default_rng(1)
-    x, y = rng.standard_normal((200, 5, 2)), rng.standard_normal(200) * 0.01   # pure noise
-    a = recurrent.fit(x[:160], y[:160], x[160:], y[160:], seed=3, patience=2)
-    b = recurrent.fit(x[:160], y[:160], x[160:], y[160:], seed=3, patience=2)
-    assert a[1] == b[1] and len(a[1]) < 25
-    assert len(a[1]) - a[2] == 2
-
-
-def test_weights_round_trip_exactly():
-    rng = np.random.default_rng(2)
-    x = rng.standard_normal((50, 6, 4))
-    params = recurrent.init_params(4, 9)
-    back = recurrent.from_bytes(recurrent.to_bytes(params))
-    assert np.array_equal(recurrent.predict(params, x), recurrent.predict(back, x))
-
-
-def test_failures_are_reported_per_ticker(spark):
-    rows = [("GOOD", dt.date(2020, 1, 1) + dt.timedelta(days=i), "train", 3,
-             np.random.default_rng(i).standard_normal((3, 2)).tolist(), 0.001 * i) for i in range(40)]
-    rows += [("BAD", dt.date(2020, 1, 1), "train", 3, [[1.0, 2.0]], 0.0)]   # one window: nothing to fit
-    seqs = spark.createDataFrame(rows, "ticker string, date date, split string, lookback int, "
-                                       "x array<array<double>>, target_log_returns double")
-    models = forecasting.fit_forecasters(seqs, ["a", "b"], members=2, epochs=2).collect()
-    status = {(r["ticker"], r["member"]): r["status"] for r in models}
-    assert status == {("GOOD", 0): "trained", ("GOOD", 1): "trained",
-                      ("BAD", 0): "failed", ("BAD", 1): "failed"}
-    assert all(r["error"] for r in models if r["ticker"] == "BAD")
-
-
-def test_next_day_forecast_properties(spark):
-    root = data_dir("sf0.001")
-    out = jobs.forecast_next_day(spark, root).collect()
-    assert out
-    for r in out:
-        assert r["next_date"] == r["last_date"] + dt.timedelta(days=1)
-        assert r["pred_price"] > 0 and math.isfinite(r["pred_price"])
-        assert r["change_pct"] == pytest.approx(100 * (r["pred_price"] - r["last_close"])
-                                                / r["last_close"])
-    status = jobs.ticker_status(spark, root)
-    trained = {r["ticker"] for r in status.filter(F.col("status") == "trained").collect()}
-    assert {r["ticker"] for r in out} <= trained
+from tidemark.plans import stages
+
+
+def windows(spark, tickers, n, seed):
+    """Made-up windows whose target follows their newest row."""
+    draw = random.Random(seed)
+    rows = []
+    for ticker in tickers:
+        for i in range(n):
+            x = [[draw.gauss(0, 1), draw.gauss(0, 1)] for _ in range(10 + 5 * (ticker == "B"))]
+            rows.append((ticker, dt.date(2020, 1, 1) + dt.timedelta(i), "test" if i % 5 == 0 else "train", x, 0.01 * x[-1][0]))
+    return spark.createDataFrame(rows, "ticker string, date date, split string, x array<array<double>>, target_log_returns double")
+
+
+def test_learns_across_tickers_and_predicts_the_same_from_storage(spark, tmp_path):
+    sequences = windows(spark, "AB", 400, 1)
+    broken = spark.createDataFrame([("C", dt.date(2020, 1, 1), "train", [[float("nan"), 1.0]] * 10, 0.1)], sequences.schema)
+    assert {r.kept for r in jobs.fit_and_store(sequences.unionByName(broken), str(tmp_path)).collect()} == {False}
+    test = sequences.filter("split = 'test'")
+    first = {(r.ticker, r.date): (r.prediction, r.target_log_returns) for r in jobs.predict_stored(test, str(tmp_path)).collect()}
+    error, spread = sum((p - y) ** 2 for p, y in first.values()), sum(y * y for _, y in first.values())
+    assert len(first) == 160 and error < 0.4 * spread
+    assert {r.kept for r in jobs.fit_and_store(sequences, str(tmp_path)).collect()} == {True}
+    assert all(first[r.ticker, r.date][0] == r.prediction for r in jobs.predict_stored(test, str(tmp_path)).collect())
+    skips = spark.createDataFrame([("A", None), ("C", None), ("D", "no_data")], "ticker string, reason string")
+    status = {r.ticker: r.status for r in forecasting.ticker_status(skips, sequences.unionByName(broken)).collect()}
+    assert status == {"A": "trained", "C": "failed", "D": "skipped"}
+
+
+def test_forecasts_are_served_without_fitting(spark, tmp_path, monkeypatch):
+    root, store = data_dir("sf0.001"), str(tmp_path)
+    made = jobs.train(spark, root, store)
+    monkeypatch.setattr(forecasting, "fit_member", None)
+    features = stages.reused(stages.features(spark, root))
+    tickers = {r.ticker for r in made["sequences"].select("ticker").distinct().collect()}
+    for daily in (None, spark.read.parquet(f"{store}/daily_sentiment")):
+        out = jobs.serve(spark, features, store, daily).collect()
+        assert {r.ticker for r in out} == tickers and tickers
+        for r in out:
+            assert r.next_date == r.last_date + dt.timedelta(days=1) and len(r.x) == r.lookback
+            assert r.pred_price > 0 and math.isclose(r.change_pct, 100 * (r.pred_price - r.last_close) / r.last_close, abs_tol=1e-9)
+    assert features.filter(F.col("ticker").isin(list(tickers))).count()

@@ -1,4 +1,4 @@
-"""Forecasting jobs: train the ensemble, predict, blend, score and serve."""
+"""Forecasting jobs: fit the forecaster on all tickers, store it, and serve from storage."""
 
 from __future__ import annotations
 
@@ -6,123 +6,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dataset, evaluation, forecasting, neighbors
-from tidemark.plans import stages, training_set
+from tidemark.plans import sentiment, stages, training_set
 from tidemark.session import new_work_dir
-from tidemark.sources.models import load_models, save_models
+from tidemark.sources.models import load_members, save_member, stored_members
 from tidemark.sources.tables import write_and_read, write_table
 
-FEATURES = dataset.model_features(True)
 
+def fit_and_store(sequences: DataFrame, store: str) -> DataFrame:
+    """Fit the members that ``store`` lacks: ``seed`` and whether it was ``kept`` from before.
+
+    A run that was interrupted goes on with the members that are still missing.
+    """
+    spark = sequences.sparkSession
+    kept = stored_members(spark, f"{store}/members", forecasting.SEEDS)
+    for seed in forecasting.SEEDS:
+        if seed not in kept:
+            save_member(forecasting.fit_member(sequences, seed), f"{store}/members", seed)
+    return spark.createDataFrame([(seed, seed in kept) for seed in forecasting.SEEDS], "seed int, kept boolean")
+
+
+def predict_stored(windows: DataFrame, store: str) -> DataFrame:
+    """Predict from the stored members; nothing is fitted."""
+    return forecasting.predict_returns(windows, load_members(f"{store}/members", forecasting.SEEDS))
+
+
+def train(spark: SparkSession, root: str, store: str) -> dict[str, DataFrame]:
+    """Build and store the training set with the news of all years, and the forecaster."""
+    daily = write_and_read(sentiment.sentiment_trend(spark, root), f"{store}/daily_sentiment", None)
+    made = training_set.write_training_set(spark, root, daily, store)
+    made["members"] = fit_and_store(made["sequences"], store)
+    return made
 
-def training_sequences(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Training sequences (with the stand-in base) written once and read back."""
-    rows = evaluation.previous_return(
-        dataset.with_lookback(training_set.model_rows(spark, root)))
-    seqs = dataset.make_sequences(dataset.scaled_rows(rows, carry=("base",)), carry=("base",))
-    return write_and_read(seqs, f"{work}/sequences")
 
+def serve(spark: SparkSession, features: DataFrame, store: str, daily: DataFrame | None) -> DataFrame:
+    """Next-day close per ticker from stored scalers, lookbacks and members; nothing is fitted.
+
+    Without ``daily`` sentiment, as when the news feed is missing, days count as days without news.
+    """
+    if daily is None:
+        features = features.withColumns({"daily_sentiment_score": F.lit(0.0), "news_volume": F.lit(0).cast("bigint")})
+    else:
+        features = dataset.join_sentiment(features, daily)
+    lookbacks = spark.read.parquet(f"{store}/model_rows").groupBy("ticker").agg(F.first("lookback").alias("lookback"))
+    trained = spark.read.parquet(f"{store}/sequences").select("ticker").distinct()
+    latest = dataset.latest_sequence(features, spark.read.parquet(f"{store}/scalers").join(trained, "ticker", "left_semi"), lookbacks)
+    return forecasting.forecast_next_day(latest, load_members(f"{store}/members", forecasting.SEEDS))
 
-def train_models(seqs: DataFrame, work: str) -> DataFrame:
-    """Train the ensemble once, store it, and return the stored rows."""
-    return write_and_read(forecasting.fit_forecasters(seqs, FEATURES), f"{work}/models")
 
+def _served(spark: SparkSession, root: str, with_news: bool) -> DataFrame:
+    store = new_work_dir(spark, "forecaster")
+    train(spark, root, store)
+    daily = spark.read.parquet(f"{store}/daily_sentiment") if with_news else None
+    served = write_and_read(serve(spark, stages.features(spark, root), store, daily), f"{store}/forecasts", None)
+    write_table(stages.assets(spark, root).select("ticker").join(served, "ticker", "left_anti"), f"{store}/not_served")
+    return served
 
-def model_summary(models: DataFrame) -> DataFrame:
-    return models.select("ticker", "member", "lookback", "features", "best_epoch", "epochs_run",
-                         "status", "error", F.length("weights").alias("weight_bytes"))
+
+def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day close per ticker, served from the stored forecaster and the newest window."""
+    return _served(spark, root, with_news=True).drop("lookback", "x")
+
+
+def serve_global_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day close per ticker on a day when the news feed is missing."""
+    return _served(spark, root, with_news=False)
 
 
 def fit_forecasters(spark: SparkSession, root: str) -> DataFrame:
-    """Train three networks per ticker; store members, scalers and loss history."""
-    work = new_work_dir(spark, "fit")
-    seqs = training_sequences(spark, root, work)
-    models = train_models(seqs, work)
-    write_table(dataset.fit_robust_scaler(training_set.model_rows(spark, root)),
-                f"{work}/scalers")
-    write_table(forecasting.loss_history(models), f"{work}/history")
-    return model_summary(models)
+    """Fit and store the three members; a row per member."""
+    return train(spark, root, new_work_dir(spark, "forecaster"))["members"]
+
+
+def _predicted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    store = new_work_dir(spark, "forecaster")
+    sequences = train(spark, root, store)["sequences"]
+    return sequences, write_and_read(predict_stored(sequences.filter(F.col("split") == "test"), store), f"{store}/predictions")
 
 
 def predict_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Each member's predicted next-day log return for every test sequence."""
-    work = new_work_dir(spark, "predict")
-    seqs = training_sequences(spark, root, work)
-    models = train_models(seqs, work)
-    return forecasting.predict_returns(seqs.filter(F.col("split") == "test"), models)
-
-
-def _ensemble_blend(seqs: DataFrame, models: DataFrame) -> DataFrame:
-    ens = forecasting.ensemble_mean(
-        forecasting.predict_returns(seqs.filter(F.col("split") == "test"), models))
-    near = neighbors.neighbor_rows(seqs, carry=("close", "target_log_returns"))
-    per = near.groupBy("ticker", "date").agg(
-        F.avg("neighbor_target").alias("neighbor_bias"), F.first("close").alias("close"),
-        F.first("target_log_returns").alias("target_log_returns"))
-    blended = per.join(ens, ["ticker", "date"]).withColumn(
-        "blended", F.lit(evaluation.BLEND_WEIGHT) * F.col("ensemble_log_return")
-        + F.lit(1.0 - evaluation.BLEND_WEIGHT) * F.col("neighbor_bias"))
-    return evaluation.with_prices(blended, "blended")
+    """Each stored member's predicted next-day log return for every test sequence."""
+    return _predicted(spark, root)[1].select("ticker", "date", F.posexplode("predictions").alias("member", "pred_log_return"))
+
+
+def _scored(sequences: DataFrame, predicted: DataFrame) -> DataFrame:
+    base = predicted.select("ticker", "date", F.col("prediction").alias("base"))
+    windows = sequences.join(base, ["ticker", "date"], "left")
+    near = neighbors.neighbor_rows(windows, carry=("base", "close", "target_log_returns"))
+    return evaluation.price_errors(evaluation.with_prices(evaluation.blend_predictions(near), "blended"))
 
 
 def ensemble_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker price errors of the blended ensemble over the test period."""
-    work = new_work_dir(spark, "backtest")
-    seqs = training_sequences(spark, root, work)
-    return evaluation.price_errors(_ensemble_blend(seqs, train_models(seqs, work)))
+    return _scored(*_predicted(spark, root))
 
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Train, predict the test period, blend with the neighbour bias and score.
-
-    Each ticker's errors sit beside those of predicting no change, the
-    comparison that shows whether the model has any skill.
-    """
-    work = new_work_dir(spark, "backtest")
-    seqs = training_sequences(spark, root, work)
-    models = train_models(seqs, work)
-    scored = evaluation.price_errors(_ensemble_blend(seqs, models))
-    base = evaluation.no_change_baseline(seqs).select(
+    """The ensemble's price errors per ticker beside those of predicting no change."""
+    sequences, predicted = _predicted(spark, root)
+    base = evaluation.no_change_baseline(sequences).select(
         "ticker", *[F.col(c).alias(f"no_change_{c}") for c in ("mape", "rmse", "mae", "r2_score")])
-    return scored.join(base, "ticker", "left")
-
-
-def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day close per ticker from its stored members and its newest window."""
-    work = new_work_dir(spark, "forecast")
-    seqs = training_sequences(spark, root, work)
-    models = train_models(seqs, work)
-    feats = stages.reused(stages.features(spark, root))
-    daily = stages.daily_sentiment_features(spark, root)
-    rows = stages.reused(dataset.model_rows(feats, daily))
-    scalers = write_and_read(dataset.fit_robust_scaler(rows), f"{work}/scalers", None)
-    joined = dataset.join_sentiment(feats, daily)
-    latest = dataset.latest_sequence(joined, scalers, dataset.ticker_lookback(rows))
-    write_table(forecasting.forecast_gaps(stages.assets(spark, root), latest, models, scalers),
-                f"{work}/forecast_gaps")
-    return forecasting.forecast_next_day(latest, models, scalers)
+    return _scored(sequences, predicted).join(base, "ticker", "left")
 
 
 def ticker_status(spark: SparkSession, root: str) -> DataFrame:
     """Training outcome of every listed ticker."""
-    work = new_work_dir(spark, "status")
-    seqs = training_sequences(spark, root, work)
-    models = train_models(seqs, work)
-    skips = dataset.skip_reasons(stages.assets(spark, root), stages.clean_bars(spark, root),
-                                 training_set.model_rows(spark, root), seqs)
-    return forecasting.ticker_status(skips, models)
-
-
-def resume_training(sequences: DataFrame, models_path: str) -> DataFrame:
-    """Train only tickers without a complete stored ensemble; keep finished ones.
-
-    A ticker counts as finished when all its members trained. Other tickers are
-    trained and their folders written (replacing any partial ones); finished
-    tickers' folders are not touched. Returns the whole stored table.
-    """
-    spark = sequences.sparkSession
-    stored = load_models(spark, models_path)
-    todo = sequences
-    if stored is not None:
-        todo = sequences.join(forecasting.complete_models(stored), "ticker", "left_anti")
-    save_models(forecasting.fit_forecasters(todo, FEATURES), models_path)
-    return spark.read.parquet(models_path)
+    made = train(spark, root, new_work_dir(spark, "forecaster"))
+    skips = dataset.skip_reasons(stages.assets(spark, root), stages.clean_bars(spark, root), made["model_rows"], made["sequences"])
+    return forecasting.ticker_status(skips, made["sequences"])

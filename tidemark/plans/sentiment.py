@@ -160,13 +160,3 @@ def run_sentiment_build(spark: SparkSession, root: str, out_dir: str) -> DataFra
     daily = sentiment.sentiment_trend(sentiment.daily_sentiment_stats(scores))
     write_table(daily, f"{out_dir}/sentiment_features")
     return spark.read.parquet(f"{out_dir}/sentiment_features")
-
-
-def score_headlines_pretrained(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
-    """Finance headlines scored by a pretrained classifier exported to ONNX.
-
-    ``model_dir`` must hold ``model.onnx``, ``tokenizer.json`` and ``labels.txt``
-    and be readable by every executor.
-    """
-    from tidemark.operators.pretrained import score_headlines_pretrained as score
-    return score(stages.filtered_headlines(spark, root), model_dir)
