@@ -282,7 +282,8 @@ def news_return_correlation(rows: DataFrame, scores: DataFrame) -> DataFrame:
     days, and when the news or the returns are the same throughout.
     """
     found = news_since_last_row(rows, scores).filter("target_log_returns is not null").groupBy("ticker").agg(
-        F.count("*").alias("days"), F.sum("news_volume").alias("news_volume"), F.corr("sentiment", "target_log_returns").alias("r"),
+        F.count("*").alias("days"), F.sum("news_volume").alias("news_volume"), F.try_divide(
+            F.covar_pop("sentiment", "target_log_returns"), F.stddev_pop("sentiment") * F.stddev_pop("target_log_returns")).alias("r"),
         ((F.min("sentiment") < F.max("sentiment")) & (F.min("target_log_returns") < F.max("target_log_returns"))).alias("varies"))
     return rows.select("ticker").distinct().join(found, "ticker", "left").select(
         "ticker", F.coalesce("days", F.lit(0)).alias("days"), F.coalesce("news_volume", F.lit(0)).alias("news_volume"),
