@@ -1,10 +1,10 @@
-"""Join documents whose sets of word n-grams are alike, by a MinHash LSH forest.
+"""Join documents whose sets of word n-grams are alike, by banded MinHash.
 
-Each document stands in several prefix tries, under a different MinHash signature in
-each. Matched prefixes are shortened from the full signature until the chance to meet
-an equal-enough document in some trie reaches the target recall. Documents under one
-trie node are then compared exactly, block against block, so that large groups spread
-over tasks and only sums and a spanning forest of links leave them.
+Each document stands in several tables, under a few MinHash values of its own in each.
+How many values follows from the similarity and the target recall: as many as leave an
+equal-enough pair its chance to meet in some table. Documents that meet are then compared
+exactly, block against block, so that large groups spread over tasks and only sums and a
+spanning forest of links leave them.
 """
 
 from __future__ import annotations

@@ -1,7 +1,9 @@
 """Remove passages that a document shares with an earlier one, word for word.
 
-Rabin-Karp hashes identify every window of words; Spark counts them, and the windows
-that occurred before merge into maximal intervals, which are cut out.
+Every window of words contains a sampled shorter run, at a place that depends on the
+window alone. Spark counts the Rabin-Karp hashes of these runs; only windows whose run
+recurs are hashed and compared whole. Windows that occurred before merge into maximal
+intervals, which are cut out.
 """
 
 from __future__ import annotations

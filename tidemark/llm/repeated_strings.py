@@ -1,11 +1,10 @@
 """Remove byte strings that occur more than once anywhere in the documents.
 
-Prefix doubling: positions are ranked by the string of half the threshold that follows
-them, Spark counts the ranks, and positions with a unique one drop out. The others are
-ranked again by the pair of their rank and the rank half a threshold further on, which
-covers the whole threshold. The first round ranks sampled positions; every string as
-long as the threshold contains one, at a place that depends on the string alone. Between
-the rounds, positions are ranked in blocks by the string that a block has in common.
+Candidates are narrowed by hashes of growing strings. Every string as long as the threshold
+contains a sampled position, at a place that depends on the string alone. Spark counts the
+hashes of half the threshold at these positions, and strings whose hash is unique drop out.
+The others are compared in blocks of positions by the string that a block has in common,
+and then one by one over the whole threshold.
 """
 
 from __future__ import annotations
