@@ -1,7 +1,7 @@
 """Backtest jobs with a fixed stand-in base prediction: neighbours, blend, errors.
 
 The stand-in base prediction is the previous row's unscaled log return, so every
-step downstream of the network (neighbour bias, blend, prices, errors) can be
+step downstream of a forecaster (neighbour bias, blend, prices, errors) can be
 checked exactly. The trained ensemble uses the same steps (see ``forecasting``).
 """
 
