@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import evaluation, reports, sentiment
+from tidemark.operators import dataset, evaluation, reports, sentiment
 from tidemark.plans import backtest, training_set
 from tidemark.plans import sentiment as sentiment_jobs
 from tidemark.sources.runs import read_runs
@@ -83,3 +83,22 @@ def test_a_run_stored_twice_is_there_once(spark, tmp_path):
     assert sorted(r.ticker for r in reports.read_latest_metrics(stored).collect()) == ["A", "B"]
     none = backtest.new_run(metrics, earlier.limit(0), "runs/x/metrics.csv", str(tmp_path / "new"))
     assert none.filter(F.col("previous_mape").isNotNull()).count() == 0 and none.count() == 2
+
+
+def test_windows_end_on_the_forecast_day(spark):
+    rows = [("A", DAY + dt.timedelta(i), "train" if i < 8 else "test", [float(i)], 0.1 * i, 1.0, 3) for i in range(12)]
+    scaled = spark.createDataFrame(rows, "ticker string, date date, split string, x array<double>, target_log_returns double, close double, lookback int")
+    got = by_ticker(dataset.make_sequences(scaled, through_label=True))["A"]
+    assert [[v for [v] in r.x] for r in got] == [[i - 2.0, i - 1.0, float(i)] for i in (*range(2, 8), 10, 11)]
+    assert [r.date for r in got] == [DAY + dt.timedelta(i) for i in (*range(2, 8), 10, 11)]
+
+
+def test_later_rows_do_not_change_what_training_knows(spark):
+    features = [("A", DAY + dt.timedelta(i), 100.0 + i % 7 + (900.0 * (i % 2) if i > 110 else 0), 50.0, 100.0, 0.01) for i in range(122)]
+    features = spark.createDataFrame(features, "ticker string, date date, close double, rsi double, sma_50 double, volatility_20d double")
+    daily = spark.createDataFrame([(DAY + dt.timedelta(5), 0.5, 2)], "date date, daily_sentiment_score double, news_volume long")
+    got = by_ticker(dataset.rows_known_that_day(features, daily))["A"]
+    train = [r for r in got if r.split == "train"]
+    assert len(got) == 120 and len(train) == 102
+    assert math.isclose(got[0].volatility, statistics.stdev(r.log_returns for r in train), rel_tol=1e-9)
+    assert [(r.daily_sentiment_score, r.news_volume) for r in got if r.news_volume] == [(0.5, 2)]
