@@ -32,11 +32,11 @@ def test_features_table_is_separate_and_rerun_safe(spark, tmp_path):
     assert spark.read.parquet(f).count() == first == features.build_features(spark, root).count()
 
 
-def test_sentiment_build_writes_three_tables(spark, tmp_path):
+def test_sentiment_build_writes_its_tables(spark, tmp_path):
     root = data_dir("sf0.01")
     daily = sentiment.run_sentiment_build(spark, root, str(tmp_path / "s"))
-    assert sorted(os.listdir(tmp_path / "s")) == ["filtered_headlines", "headline_scores",
-                                                 "sentiment_features"]
+    assert sorted(os.listdir(tmp_path / "s")) == ["daily_scores", "filtered_headlines",
+                                                 "headline_scores", "sentiment_features"]
     assert normalized(daily.collect()) == normalized(sentiment.build_sentiment(spark, root).collect())
 
 

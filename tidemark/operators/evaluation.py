@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MACHINE_EPSILON, direction_weighted_error, returns_to_price
+from tidemark.operators.neighbors import K_NEIGHBORS, neighbor_rows
 
 BLEND_WEIGHT = 0.7
 RECENT_PREDICTIONS = 80
@@ -97,3 +98,60 @@ def trading_results(df: DataFrame, forecast: str = "blended", actual: str = "tar
         F.avg((F.signum(forecast) == F.signum(actual)).cast("double")).alias("hit_rate"),
         F.expm1(F.sum(gain)).alias("strategy_return"), F.expm1(F.sum(actual)).alias("holding_return"),
         (-F.expm1(-F.max("_fall"))).alias("max_drawdown"))
+
+
+def portfolio_results(df: DataFrame, n: int = 10, forecast: str = "blended",
+                      actual: str = "target_log_returns") -> DataFrame:
+    """Per day, one portfolio that holds the ``n`` assets with the best forecasts above 0.
+
+    Equal forecasts go to the smaller ticker. Held assets weigh the same and there are no
+    costs; a day without one earns 0. ``df`` is read twice, so pass a stored table. Only the
+    result, one row per day, is followed from day to day in one task.
+    """
+    rows = df.select("ticker", "date", F.col(forecast).alias("forecast"), F.expm1(actual).alias("gain"))
+    market = rows.groupBy("date").agg(F.count("*").alias("candidates"), F.avg("gain").alias("market_return"))
+    best = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("forecast"), "ticker"))
+    held = rows.filter("forecast > 0").withColumn("place", best).filter(F.col("place") <= n)
+    held = held.groupBy("date").agg(F.sort_array(F.collect_list(F.struct("place", "ticker"))).alias("held"),
+                                    F.avg("gain").alias("portfolio_return"))
+    days = market.join(held, "date", "left").select(
+        "date", "candidates", F.coalesce("held.ticker", F.array().cast("array<string>")).alias("holdings"),
+        F.coalesce("portfolio_return", F.lit(0.0)).alias("portfolio_return"), "market_return")
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("portfolio_value", F.product(1 + F.col("portfolio_return")).over(so_far))
+    highest = F.greatest(F.lit(1.0), F.max("portfolio_value").over(so_far))
+    return days.withColumn("drawdown", 1 - F.col("portfolio_value") / highest)
+
+
+def tuned_blend(sequences: DataFrame, roles: DataFrame, neighbor_counts: tuple[int, ...] = (5, 10, 20, 40),
+                steps: int = 10, default: tuple[int, float] = (K_NEIGHBORS, 1 - BLEND_WEIGHT)) -> DataFrame:
+    """Each ticker's best neighbour count and weight of the neighbour bias, and its test error.
+
+    ``sequences`` carry ``base``, the prediction that the bias is blended into; ``roles`` marks
+    the training sequences ``fit`` or ``validate``. Every pair of a count and a weight (0 to 1
+    in ``steps``) is tried on the ``validate`` sequences with neighbours among the ``fit`` ones,
+    so the test period has no say in the choice. Equal errors go to the smaller weight, then
+    the smaller count. Tickers with fewer ``fit`` sequences than the largest count are left out.
+    ``default`` is the pair to compare with; its count must be among ``neighbor_counts``.
+    """
+    pairs = [(k, i / steps) for k in neighbor_counts for i in range(steps + 1)]
+
+    def errors(rows: DataFrame, name: str) -> DataFrame:
+        near = neighbor_rows(rows, max(neighbor_counts), carry=("base", "target_log_returns"))
+        biases = near.groupBy("ticker", "date").agg(
+            F.first("base").alias("base"), F.first("target_log_returns").alias("target"),
+            *[F.avg(F.when(F.col("rank") <= k, F.col("neighbor_target"))).alias(f"bias_{k}") for k in neighbor_counts])
+        tried = [F.struct(F.avg(F.abs((1 - w) * F.col("base") + w * F.col(f"bias_{k}") - F.col("target"))).alias("error"),
+                          F.lit(w).alias("weight"), F.lit(k).alias("neighbors")) for k, w in pairs]
+        return biases.groupBy("ticker").agg(F.array(*tried).alias(name))
+
+    past = sequences.drop("split").join(roles, ["ticker", "date"]).withColumn(
+        "split", F.when(F.col("role") == "fit", "train").otherwise("test"))
+    found = errors(past, "validation").join(errors(sequences, "test"), "ticker").withColumn("best", F.array_min("validation"))
+
+    def test_error(k, w):
+        return F.filter("test", lambda e: (e.neighbors == k) & (F.abs(e.weight - w) < 1e-9))[0].error
+
+    return found.select("ticker", "best.neighbors", "best.weight", F.col("best.error").alias("validation_error"),
+                        test_error(F.col("best.neighbors"), F.col("best.weight")).alias("test_error"),
+                        test_error(*map(F.lit, default)).alias("default_test_error"))

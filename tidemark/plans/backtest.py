@@ -170,6 +170,17 @@ def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.trading_results(blended_all_news(spark, root))
 
 
+def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the test period, a portfolio of the ten best forecasts beside the market."""
+    return evaluation.portfolio_results(stages.reused(blended_all_news(spark, root), None))
+
+
+def tune_blend(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's neighbour count and blend weight, chosen on its validation sequences."""
+    sequences = stages.reused(stand_in_sequences(spark, root, all_news=True))
+    return evaluation.tuned_blend(sequences, dataset.validation_split(sequences))
+
+
 def backtest_no_lookahead(spark: SparkSession, root: str) -> DataFrame:
     """Price errors per ticker when forecasts use only what was known on their day."""
     daily = sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import sentiment
+from tidemark.operators import dataset, lexicon, sentiment
 from tidemark.plans import stages
-from tidemark.sources.tables import read_table, write_table
+from tidemark.session import new_work_dir
+from tidemark.sources.tables import read_table, write_and_read, write_table
 
 # Reference SQL (DuckDB) for finance headlines with their parsed publication day.
 FILTERED_HEADLINES_CTE = """
@@ -137,13 +138,27 @@ def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
         sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root)))
 
 
+def learn_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """Headline words that come before rising or falling markets, learned from past returns."""
+    return run_learn_lexicon(spark, root, new_work_dir(spark, "lexicon"))
+
+
+def run_learn_lexicon(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write every word's correlation as ``words`` and the telling ones as ``lexicon``."""
+    market = stages.reused(lexicon.market_returns(dataset.next_return_target(stages.features(spark, root))), None)
+    headlines = stages.reused(stages.filtered_headlines(spark, root), None)
+    words = write_and_read(lexicon.learn_lexicon(headlines, market), f"{out_dir}/words", None)
+    write_table(lexicon.as_lexicon(words), f"{out_dir}/lexicon")
+    return words
+
+
 def build_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """The daily market sentiment feature table from the newest 30,000 headlines."""
-    return stages.daily_sentiment_features(spark, root)
+    """The daily market sentiment feature table from the newest 30,000 headlines, stored."""
+    return run_sentiment_build(spark, root, new_work_dir(spark, "sentiment"))
 
 
 def run_sentiment_build(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the filtered headlines, the per-headline scores and the daily features.
+    """Write the filtered headlines, their scores, the daily scores and the daily features.
 
     Fails when no headline matches a keyword. The scored headlines are written
     first and the daily table is computed from that written table, so the
@@ -157,6 +172,5 @@ def run_sentiment_build(spark: SparkSession, root: str, out_dir: str) -> DataFra
     write_table(sentiment.score_headlines_lexicon(latest, stages.lexicon(spark, root)),
                 f"{out_dir}/headline_scores")
     scores = spark.read.parquet(f"{out_dir}/headline_scores")
-    daily = sentiment.sentiment_trend(sentiment.daily_sentiment_stats(scores))
-    write_table(daily, f"{out_dir}/sentiment_features")
-    return spark.read.parquet(f"{out_dir}/sentiment_features")
+    daily = write_and_read(sentiment.daily_sentiment_stats(scores), f"{out_dir}/daily_scores", None)
+    return write_and_read(sentiment.sentiment_trend(daily), f"{out_dir}/sentiment_features", None)

@@ -21,6 +21,15 @@ def _newest(rows: DataFrame) -> DataFrame:
             .select("ticker", "date", *[F.col(f"k.{c}").alias(c) for c in _VERSION]))
 
 
+def newest_bars(raw: DataFrame, assets: DataFrame, start: str = DEFAULT_START) -> DataFrame:
+    """The newest version of each listed (ticker, day) among raw bars, with its ``ingested_at``."""
+    rows = (raw.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
+            .withColumn("date", bar_date("bar_time"))
+            .filter(F.col("date") >= F.to_date(F.lit(start)))
+            .join(assets.select("ticker"), "ticker", "left_semi"))
+    return _newest(rows)
+
+
 def upsert_bars(raw_batch: DataFrame, batch_id: int, assets: DataFrame, bars_path: str,
                 staging_path: str, start: str = DEFAULT_START) -> None:
     """Merge one micro-batch of raw bars into the bars table (newest version wins).
@@ -28,11 +37,7 @@ def upsert_bars(raw_batch: DataFrame, batch_id: int, assets: DataFrame, bars_pat
     A row older than the stored version of its (ticker, day) changes nothing, and
     a repeated row changes nothing, so batches may arrive in any order.
     """
-    rows = (raw_batch.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
-            .withColumn("date", bar_date("bar_time"))
-            .filter(F.col("date") >= F.to_date(F.lit(start)))
-            .join(assets.select("ticker"), "ticker", "left_semi"))
-    batch = _newest(rows)
+    batch = newest_bars(raw_batch, assets, start)
     merge_partitions(batch, batch_id, bars_path, staging_path, "ticker", _newest)
 
 
