@@ -1,5 +1,8 @@
+import os
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tidemark.llm.packing import Schedule, pack
 
@@ -44,3 +47,15 @@ def test_small_sources_spread_over_the_windows(spark, large):
     for s in range(7, 200, 8):
         own = np.sort(place[place.index // 10 == s])
         assert (np.abs(own - (np.arange(8) + 0.5) / 8) < 0.15).all()
+
+
+def test_ids_equal_those_of_the_vocabulary(spark):
+    # Made-up texts, some with the string of the end token.
+    texts = ["", None, " ", "a<|endoftext|>b", "<|endoftext|>", "x <|endoftext|><|endoftext|> y", "<|endoftext |>",
+             "Été 123,5 नमस्ते \U0001f600\u200d\n\n  it's I'LL\t", "\x00\r\n" * 50, "word " * 3000]
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    documents = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    pieces = pack(documents).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces.ids[pieces.doc_id == i]), "<u4").tolist()
+        assert ids == [*vocabulary.encode(text or "", add_special_tokens=False).ids, 0]

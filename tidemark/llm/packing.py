@@ -31,16 +31,17 @@ WINDOW = 1024       # tokens in a window
 STEPS = 1024        # parts of the shared queue that are put in order on their own
 END_ID = 0          # follows each document
 RANKS = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS = {"<|endoftext|>": 50256}     # in the vocabulary beside the ranks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def _tokenizer(ranks_file: str):
-    """A byte-level tokenizer; strings of special tokens in a text are ordinary text."""
+    """A byte-level tokenizer. An added token's string in a text has that token's id."""
     import tiktoken
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def _encode(ranks_file: str):
@@ -53,7 +54,7 @@ def _encode(ranks_file: str):
                 ids, before = [], []
                 for i, source in enumerate(sources.to_pylist()):
                     text = data[offsets[i]:offsets[i + 1]].tobytes().decode()
-                    ids.append(np.array([*encoding.encode_ordinary(text), END_ID], "<u4"))
+                    ids.append(np.array([*encoding.encode(text, allowed_special="all"), END_ID], "<u4"))
                     before.append(served.get(source, 0))
                     served[source] = before[-1] + len(ids[-1])
                 narrow = "<u2" if encoding.n_vocab <= 1 << 16 else "<u4"
