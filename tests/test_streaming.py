@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalized
 from tidemark.operators import ingest, sentiment
@@ -84,10 +85,34 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     heads = spark.read.parquet(os.path.join(root, "headlines.parquet"))
     lex = stages.lexicon(spark, root)
     out = tmp_path / "s"
-    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"))
+    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"), str(out / "staging"))
     first = normalized(read_daily(spark, str(out)).collect(), 9)
-    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"))
-    upsert_sentiment(heads, 1, lex, str(out / "scored_headlines"), str(out / "daily"))
+    upsert_sentiment(heads, 0, lex, str(out / "scored_headlines"), str(out / "daily"), str(out / "staging"))
+    upsert_sentiment(heads, 1, lex, str(out / "scored_headlines"), str(out / "daily"), str(out / "staging"))
     assert normalized(read_daily(spark, str(out)).collect(), 9) == first
     want = sentiment.daily_sentiment_stats(stages.scored_headlines(spark, root)).collect()
     assert first == normalized(want, 9)
+
+
+def test_headline_delivered_again_with_another_date_counts_once(spark, tmp_path):
+    from tidemark.streaming.sentiment import upsert_sentiment
+    root = data_dir("sf0.001")
+    heads = spark.read.parquet(os.path.join(root, "headlines.parquet"))
+    scored, daily, staging = (str(tmp_path / name) for name in ("scored_headlines", "daily", "staging"))
+    lex = stages.lexicon(spark, root)
+    upsert_sentiment(heads, 0, lex, scored, daily, staging)
+    first = normalized(read_daily(spark, str(tmp_path)).collect(), 9)
+    # Made up for the test: every stored headline comes again, all dated like one of them.
+    stored = spark.read.parquet(scored).select("headline_id")
+    again = heads.join(stored, "headline_id", "left_semi").persist()
+    moved = again.withColumn("publish_date", F.lit(again.first()["publish_date"]))
+    upsert_sentiment(moved.select(*heads.columns), 1, lex, scored, daily, staging)
+    assert normalized(read_daily(spark, str(tmp_path)).collect(), 9) == first
+
+
+def test_merged_day_sums_equal_those_of_all_rows(spark):
+    from tidemark.streaming.sentiment import day_sums, merge_day_sums
+    rows = spark.createDataFrame([(i % 3, (i * 37 % 11) / 10 - 0.5 + 1000) for i in range(50)] + [(7, 0.25)],
+                                 "day int, sentiment_score double").selectExpr("date_add(date'2024-01-30', day) date", "sentiment_score")
+    parts = day_sums(rows.filter("sentiment_score > 1000")).unionByName(day_sums(rows.filter("sentiment_score <= 1000")))
+    assert normalized(merge_day_sums(parts).collect(), 8) == normalized(day_sums(rows).collect(), 8)
