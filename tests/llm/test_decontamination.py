@@ -59,3 +59,12 @@ def test_short_items_nulls_and_further_columns(spark):
     nothing = find_overlaps(documents, items.limit(0), 4)
     assert [r["items"] for r in nothing.collect()] == [[]] * 5
     assert find_overlaps(documents.limit(0), items, 4).count() == 0
+
+
+def test_several_passes_find_the_same(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    documents, items = (spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in ("documents", "benchmark"))
+    found = lambda: sorted((r.document.doc_id, r.spans, r["items"]) for r in find_overlaps(documents, items).collect())
+    once = found()
+    monkeypatch.setattr("tidemark.llm.decontamination.BLOCK_WINDOWS", 400)
+    assert found() == once and any(names for _, _, names in once)

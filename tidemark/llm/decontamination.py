@@ -7,6 +7,7 @@ lists the patterns to compare word by word. The search needs no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -15,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stages import store
 from tidemark.llm.text import LETTER_WORD, covered, find_words, list_column, mix, runs, text_slices
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 WINDOW = 10                 # words that a document must share with an item
-BLOCK_WORDS = 1_000_000     # benchmark words searched for in one pass over the documents
+BLOCK_WINDOWS = 250_000     # about as many are searched for in one pass over the documents
 LANE = 256                  # word positions that one lane of the search walks through
 FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
@@ -32,7 +35,7 @@ class Patterns:
         rows = np.array([np.frombuffer(w, np.uint64) for w in windows])
         self.bits = max(16, int(16 * len(rows) * size).bit_length())
         codes = np.stack([self.code(rows[:, max(0, j - 1)], rows[:, j]) for j in range(size)], axis=1)
-        self.jump = np.full(1 << self.bits, size - self.pair + 1, np.int64)
+        self.jump = np.full(1 << self.bits, size - self.pair + 1, np.int32)
         for j in range(self.pair - 1, size):
             np.minimum.at(self.jump, codes[:, j], size - 1 - j)
         order = np.argsort(codes[:, -1], kind="stable")
@@ -69,24 +72,28 @@ class Patterns:
         return (np.concatenate(starts), np.concatenate(found)) if starts else (end, end)
 
 
-def _blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[list[str], list[Patterns]]]:
-    """Patterns of the benchmark, at most about :data:`BLOCK_WORDS` words at a time."""
+def _windows(window: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_slices(batch.column(1)):
+                words = find_words(data, offsets, LETTER_WORD, lower=True)
+                for text, (start, end) in enumerate(zip(words.first[:-1], words.first[1:]), first):
+                    size = int(min(window, end - start))
+                    if size:
+                        found = np.lib.stride_tricks.sliding_window_view(words.hash[start:end], size)
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column(0).take(pa.array(np.full(len(found), text))), pa.array(np.full(len(found), size, np.int32)),
+                            pa.array([w.tobytes() for w in found], pa.binary())], ["item", "size", "words"])
+    return windows
+
+
+def _patterns(windows: pa.Table) -> tuple[list[str], list[Patterns]]:
+    """The items' names and the patterns of each length, which refer to items by position."""
     names: dict[str, int] = {}
-    windows: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-    n_words = 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        for _, _, data, offsets in text_slices(pa.array([text], pa.string())):
-            words = find_words(data, offsets, LETTER_WORD, lower=True).hash
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if size else 0):
-                windows[size][words[i:i + size].tobytes()].add(names.setdefault(item or "", len(names)))
-            n_words += len(words)
-        if n_words >= BLOCK_WORDS:
-            yield list(names), [Patterns(w, size) for size, w in windows.items()]
-            names, n_words = {}, 0
-            windows.clear()
-    if windows:
-        yield list(names), [Patterns(w, size) for size, w in windows.items()]
+    sizes: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
+    for item, size, words in zip(*(column.to_pylist() for column in windows.columns)):
+        sizes[size][words].add(names.setdefault(item, len(names)))
+    return list(names), [Patterns(found, size) for size, found in sizes.items()]
 
 
 def _search(names: list[str], patterns: list[Patterns]):
@@ -139,16 +146,24 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     found, once each, sorted as strings).
 
     A null or empty text has no words and matches nothing; repeated rows are searched
-    like any other; an item without an id is reported as an empty string. Benchmarks of
-    more than :data:`BLOCK_WORDS` words are searched for in several passes.
+    like any other; an item without an id is reported as an empty string. Tasks cut
+    the items into windows, which are searched for in passes of about :data:`BLOCK_WINDOWS`,
+    so neither Spark's driver nor a task ever holds more of a large benchmark.
     """
+    work = new_work_dir(documents.sparkSession, "overlaps")
+    windows = store(benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+                    .mapInArrow(_windows(window), "item string, size int, words binary").distinct(), f"{work}/windows")
+    passes = max(1, math.ceil(windows.count() / BLOCK_WINDOWS))
     found = documents.select(
         F.struct(*keep).alias("document"), F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
         F.expr("cast(array() as array<string>)").alias("items"))
     schema = f"document {found.schema['document'].dataType.simpleString()}, {FOUND}"
-    for names, patterns in [*_blocks(benchmark, window)] or [([], [])]:
-        found = found.mapInArrow(_search(names, patterns), schema)
+    for turn in range(passes):
+        if turn:
+            found = store(found, f"{work}/{turn}")
+        block = windows.filter(F.pmod(F.xxhash64("item", "words"), F.lit(passes)) == turn)
+        found = found.mapInArrow(_search(*_patterns(block.toArrow())), schema)
     return found
 
 
