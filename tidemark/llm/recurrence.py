@@ -122,8 +122,9 @@ def recurring_spans(documents: DataFrame, units: Units, keep_first: bool) -> Dat
     spark = documents.sparkSession
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     work = new_work_dir(spark, "recurrence")
-    grams = (texts.mapInArrow(_runs(units, True), "gram long, n long").groupBy("gram")
-             .agg(F.sum("n").alias("n")).filter("n > 1").select("gram"))
+    # Stored, because Spark splits a join's hot keys only where neither side comes straight from an aggregation.
+    grams = store(texts.mapInArrow(_runs(units, True), "gram long, n long").groupBy("gram")
+                  .agg(F.sum("n").alias("n")).filter("n > 1").select("gram"), f"{work}/grams")
     schema, place = "gram long, run long, doc_id long, start int, windows int, before int", F.struct("doc_id", "start")
     found = store(texts.mapInArrow(_runs(units, False), schema).join(grams, "gram", "left_semi"), f"{work}/runs")
 
@@ -135,7 +136,7 @@ def recurring_spans(documents: DataFrame, units: Units, keep_first: bool) -> Dat
         repeated.append(found.join(distinct.filter("n > 1").select("gram", "run", "first"), ["gram", "run"]))
 
         # Runs that share a gram but differ are cut into smaller ones, one example of each.
-        mixed = distinct.groupBy("gram").agg(F.count("*").alias("runs")).filter("runs > 1").select("gram")
+        mixed = store(distinct.groupBy("gram").agg(F.count("*").alias("runs")).filter("runs > 1").select("gram"), f"{work}/mixed-{size}")
         examples = (distinct.join(mixed, "gram", "left_semi").groupBy("first.doc_id")
                     .agg(F.collect_list(F.struct("first.start", "windows", "before")).alias("runs")))
         found = store(texts.join(examples, "doc_id").select("doc_id", "text", "runs")
