@@ -1,6 +1,7 @@
 """File layouts: per-ticker CSV folders and results files in a folder tree."""
 
 import datetime as dt
+import time
 
 from tidemark.operators import ingest, reports
 from tidemark.plans import bars as bar_jobs
@@ -26,6 +27,14 @@ def test_price_files_by_their_own_headers(spark, tmp_path):
     assert set(reasons) == {"NOCLOSE", "CUT", "BYTES"} and reasons["NOCLOSE"] == "no column close"
 
 
+def test_a_long_price_file_is_split_into_lines_once(spark, tmp_path):
+    days = [dt.date(1970, 1, 1) + dt.timedelta(i) for i in range(12_000)]
+    (tmp_path / "LONG.csv").write_text("Date,Close,High,Low,Open,Volume\n" + "".join(f"{day},1,2,0.5,1,10\n" for day in days))
+    start = time.monotonic()
+    assert files.read_price_files(spark, str(tmp_path)).count() == len(days)
+    assert time.monotonic() - start < 30        # splitting it again for each line takes minutes
+
+
 def test_written_bar_files_are_read_back(spark, tmp_path):
     rows = [(t, dt.date(2020, 1, 1), 1.0, 2.0, 0.5, 1.5, 10) for t in ("M&M.NS", "A+B=C", "50%")]
     bars = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, close double, volume bigint")

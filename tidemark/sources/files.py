@@ -9,54 +9,61 @@ from pyspark.sql import functions as F
 PRICE_FILE_COLUMNS = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
 
 
-def _price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ticker, lines and column places, and why it cannot be read, if so."""
+def _price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the price files, the header included, beside the column places that its header gives.
+
+    Headers are read before lines become rows, so once per file. Bytes that are not text give one row
+    without a ``number``.
+    """
     path = F.col("path")
     parent = F.regexp_extract(path, r"/ticker=([^/]+)/[^/]*$", 1)     # as written by write_bar_csvs
     name = F.regexp_extract(path, r"([^/]*)\.csv$", 1)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
              .select("path", F.when(parent != "", F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B")))).otherwise(name).alias("ticker"),
-                     F.split(F.try_validate_utf8(F.col("content").cast("string")), "\r?\n").alias("lines")))
-    header = F.transform(F.split(F.get("lines", F.lit(0)), ","), lambda c: F.lower(F.trim(c)))
-    files = files.withColumns({f"at_{c}": F.array_position(header, c).cast("int") - 1 for c in PRICE_FILE_COLUMNS})
-    files = files.withColumn("lines", F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda line: line != ""))
-
-    def broken(line: Column) -> Column:
-        bad = _day(line).isNull()
-        for column, kind in PRICE_FILE_COLUMNS.items():
-            text = _field(line, column)
-            bad = bad | text.isNull() | ((text != "") & text.try_cast(kind).isNull())
-        return bad
+                     F.try_validate_utf8(F.col("content").cast("string")).alias("text")))
+    header = F.transform(F.split(F.split("text", "\r?\n", 2)[0], ","), lambda c: F.lower(F.trim(c)))
+    places = [(F.array_position(header, c).cast("int") - 1).alias(f"at_{c}") for c in PRICE_FILE_COLUMNS]
+    return (files.select("path", "ticker", "text", *places)
+            .select("path", "ticker", *[f"at_{c}" for c in PRICE_FILE_COLUMNS], F.posexplode_outer(F.split("text", "\r?\n")).alias("number", "line")))
 
-    missing = F.concat_ws(", ", *[F.when(F.col(f"at_{c}") < 0, F.lit(c)) for c in PRICE_FILE_COLUMNS])
-    return files.withColumn("reason", F.when(F.col("lines").isNull(), "not text").when(missing != "", F.concat(F.lit("no column "), missing))
-                            .when(F.exists("lines", broken), "a line that is not a bar"))
 
+_IS_BAR = "number > 0 and line != ''"
 
-def _field(line: Column, column: str) -> Column:
-    return F.get(F.split(line, ","), F.col(f"at_{column}"))
 
+def _field(column: str) -> Column:
+    return F.get(F.split("line", ","), F.col(f"at_{column}"))
 
-def _day(line: Column) -> Column:
-    return F.substring(F.get(F.split(line, ","), F.lit(0)), 1, 10).try_cast("date")
 
+def _day() -> Column:
+    return F.substring(F.get(F.split("line", ","), F.lit(0)), 1, 10).try_cast("date")
 
-def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_price_files(spark: SparkSession, folder: str, unreadable: DataFrame | None = None) -> DataFrame:
     """Bars from a folder of ``<ticker>.csv`` files, one row per line.
 
     The first column is the day, of which the first ten characters count: an offset is
     dropped, never applied. The other columns are found by each file's own header,
     whatever their order and case; empty fields are NULL. Files listed by
-    :func:`unreadable_price_files` are passed over. A ticker's file is read as a whole.
+    :func:`unreadable_price_files` are passed over; give that list as ``unreadable`` if it is
+    stored, which saves a second look at the files.
     """
-    lines = _price_files(spark, folder).filter("reason is null").withColumn("line", F.explode("lines"))
-    return lines.select("ticker", _day(F.col("line")).alias("date"),
-                        *[_field(F.col("line"), c).try_cast(kind).alias(c) for c, kind in PRICE_FILE_COLUMNS.items()])
+    unreadable = unreadable_price_files(spark, folder) if unreadable is None else unreadable
+    lines = _price_lines(spark, folder).filter(_IS_BAR).join(unreadable.select("path"), "path", "left_anti")
+    return lines.select("ticker", _day().alias("date"), *[_field(c).try_cast(kind).alias(c) for c, kind in PRICE_FILE_COLUMNS.items()])
 
 
 def unreadable_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, ticker and reason of each price file that cannot be read; files without a byte are not seen."""
-    return _price_files(spark, folder).filter("reason is not null").select("path", "ticker", "reason")
+    broken = _day().isNull()
+    for column, kind in PRICE_FILE_COLUMNS.items():
+        text = _field(column)
+        broken = broken | text.isNull() | ((text != "") & text.try_cast(kind).isNull())
+    missing = F.concat_ws(", ", *[F.when(F.col(f"at_{c}") < 0, F.lit(c)) for c in PRICE_FILE_COLUMNS])
+    files = _price_lines(spark, folder).groupBy("path", "ticker").agg(
+        F.bool_or(F.col("number").isNull()).alias("bytes"), F.max(missing).alias("missing"), F.bool_or(F.expr(_IS_BAR) & broken).alias("broken"))
+    reason = F.when(F.col("bytes"), "not text").when(F.col("missing") != "", F.concat(F.lit("no column "), "missing")).when(
+        F.col("broken"), "a line that is not a bar")
+    return files.select("path", "ticker", reason.alias("reason")).filter("reason is not null")
 
 
 def write_bar_csvs(df: DataFrame, folder: str) -> None:
