@@ -26,3 +26,16 @@ def test_matches_reference_sql(spark, job, sql, sf):
 def test_cut_at_larger_scale(spark, job, sql):
     root = data_dir("sf0.1")
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_a_small_lexicon_is_searched_in_place_and_scores_like_a_joined_one(spark, monkeypatch):
+    from tidemark.operators import sentiment as operators
+    from tidemark.plans import stages
+    root = data_dir("odd")
+    headlines, lexicon = stages.filtered_headlines(spark, root), stages.lexicon(spark, root)
+    searched = operators.score_headlines_lexicon(headlines, lexicon)
+    plan = searched._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+    monkeypatch.setattr(operators, "SEARCHED_TERMS", 3)
+    joined = operators.score_headlines_lexicon(headlines, lexicon)
+    assert sorted(map(repr, searched.collect())) == sorted(map(repr, joined.collect()))

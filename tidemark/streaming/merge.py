@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SIZE = 1 << 30       # bytes of files
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -31,11 +33,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over table ``name`` under ``root`` (a folder of files, or one file)."""
+def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over table ``name`` under ``root`` (a folder of files, or one file).
+
+    A micro-batch takes up to ``BATCH_SIZE`` bytes of waiting files, or ``max_files`` of them when given,
+    so a backlog of many small files is merged into the table in few passes.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_SIZE)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -67,7 +74,10 @@ def merge_partitions(batch: DataFrame, batch_id: int, table_path: str, staging_p
 
 
 def overwrite_partitions(df: DataFrame, table_path: str, partition_col: str) -> None:
-    """Replace the partitions of ``table_path`` that ``df`` has rows for."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    """Replace the partitions of ``table_path`` that ``df`` has rows for.
+
+    Spark gives small partitions to one task and splits large ones.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
      .parquet(table_path))

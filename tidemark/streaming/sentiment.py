@@ -57,29 +57,28 @@ def upsert_sentiment(raw_batch: DataFrame, batch_id: int, lexicon: DataFrame, sc
     """
     spark = raw_batch.sparkSession
     name = f"{hashlib.sha256(staging_path.encode()).hexdigest()[:12]}-{batch_id}"
+    ids = raw_batch.agg(F.min("headline_id").alias("low"), F.max("headline_id").alias("high")).first()
+    if ids["low"] is None:
+        return
     scored = score_headlines_lexicon(filter_headlines(raw_batch), lexicon).filter(F.col("date").isNotNull())
-    batch = _one_per_headline(scored).persist()
-    try:
-        ids = batch.agg(F.min("headline_id").alias("low"), F.max("headline_id").alias("high")).first()
-        if ids["low"] is None:
-            return
-        fresh = batch
-        if path_exists(spark, scored_path):
-            # The range lets the scan skip files and row groups of other ids.
-            stored = (spark.read.schema(SCORED_SCHEMA).parquet(scored_path)
-                      .filter((F.col("batch") != name) & F.col("headline_id").between(ids["low"], ids["high"])))
-            fresh = batch.join(stored.select("headline_id"), "headline_id", "left_anti")
-        overwrite_partitions(fresh.withColumn("batch", F.lit(name)), scored_path, "batch")
-        if path_exists(spark, f"{scored_path}/batch={name}"):
-            added = spark.read.schema(SCORED_SCHEMA).parquet(scored_path).filter(F.col("batch") == name)
-            merge_partitions(day_sums(added), batch_id, daily_path, staging_path, "month", merge_day_sums)
-    finally:
-        batch.unpersist()
+    fresh = _one_per_headline(scored)
+    if path_exists(spark, scored_path):
+        # The range lets the scan skip files and row groups of other ids.
+        stored = (spark.read.schema(SCORED_SCHEMA).parquet(scored_path)
+                  .filter((F.col("batch") != name) & F.col("headline_id").between(ids["low"], ids["high"])))
+        fresh = fresh.join(stored.select("headline_id"), "headline_id", "left_anti")
+    overwrite_partitions(fresh.withColumn("batch", F.lit(name)), scored_path, "batch")
+    if path_exists(spark, f"{scored_path}/batch={name}"):
+        added = spark.read.schema(SCORED_SCHEMA).parquet(scored_path).filter(F.col("batch") == name)
+        merge_partitions(day_sums(added), batch_id, daily_path, staging_path, "month", merge_day_sums)
 
 
 def run_sentiment_stream(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                         max_files: int = 1) -> None:
-    """Process every headline file available under ``root`` and stop."""
+                         max_files: int | None = None) -> None:
+    """Process every headline file available under ``root`` and stop.
+
+    Micro-batches are sized by bytes unless ``max_files`` is given.
+    """
     lexicon = read_table(spark, root, "sentiment_lexicon")
     query = (read_stream(spark, root, "headlines", max_files).writeStream
              .foreachBatch(lambda df, bid: upsert_sentiment(
