@@ -1,5 +1,6 @@
 """Streams over the raw tables, delivered as shuffled files in two runs."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -50,6 +51,20 @@ def test_bar_stream_matches_batch_cleaning(spark, tmp_path):
     assert normalized(got) == normalized(want)
 
 
+def test_waiting_files_are_merged_in_one_batch_into_monthly_folders(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    tickers = [f"T{i}" for i in range(30)]
+    spark.createDataFrame([(t,) for t in tickers], "ticker string").toPandas().to_parquet(raw / "assets.parquet")
+    rows = [(t, f"2020-0{m}-03", 1.0, 2.0, 0.5, 1.5, 10, dt.datetime(2020, 9, m)) for t in tickers for m in (1, 2)]
+    columns = "ticker string, bar_time string, open double, high double, low double, close double, volume bigint, ingested_at timestamp"
+    spark.createDataFrame(rows, columns).repartition(5).write.parquet(str(raw / "price_bars.parquet"))
+    run_bar_stream(spark, str(raw), str(tmp_path / "bars"), str(tmp_path / "ck"))
+    assert read_bars(spark, str(tmp_path / "bars")).count() == 60
+    assert sorted(p.name for p in (tmp_path / "bars").glob("*=*")) == ["month=2020-01", "month=2020-02"]
+    assert [p.name for p in (tmp_path / "ck/progress/commits").glob("[0-9]*")] == ["0"]
+
+
 def test_sentiment_stream_matches_batch_stats(spark, tmp_path):
     root = data_dir("sf0.001")
     raw = tmp_path / "raw"

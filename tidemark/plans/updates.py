@@ -35,7 +35,7 @@ def update_features(arrived: DataFrame, assets: DataFrame, store: str, batch_id:
     """Merge raw bars into the tables ``bars`` and ``features`` under ``store``.
 
     Late rows and corrections count like new ones: the newest version of a day wins, in
-    whatever order batches come. Only the tickers in the batch are read and written again, each
+    whatever order batches come. Only the features of the tickers in the batch are built again, each
     from its whole stored history, because RSI depends on all earlier days.
 
     A batch that is run again, or again after a stop, leaves the same tables and gives the same

@@ -1,4 +1,8 @@
-"""Keep the clean bars table current as raw bars arrive, in any order."""
+"""Keep the clean bars table current as raw bars arrive, in any order.
+
+The table is partitioned by month, so a daily load rewrites the latest month only, and the
+number of folders follows the calendar and not the number of tickers.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,7 @@ def _newest(rows: DataFrame) -> DataFrame:
     # The same ranking as batch cleaning: newest ingested_at, then fuller values.
     k = F.max(F.struct(*_VERSION))
     return (rows.groupBy("ticker", "date").agg(k.alias("k"))
-            .select("ticker", "date", *[F.col(f"k.{c}").alias(c) for c in _VERSION]))
+            .select(F.date_format("date", "yyyy-MM").alias("month"), "ticker", "date", *[F.col(f"k.{c}").alias(c) for c in _VERSION]))
 
 
 def newest_bars(raw: DataFrame, assets: DataFrame, start: str = DEFAULT_START) -> DataFrame:
@@ -38,14 +42,15 @@ def upsert_bars(raw_batch: DataFrame, batch_id: int, assets: DataFrame, bars_pat
     a repeated row changes nothing, so batches may arrive in any order.
     """
     batch = newest_bars(raw_batch, assets, start)
-    merge_partitions(batch, batch_id, bars_path, staging_path, "ticker", _newest)
+    merge_partitions(batch, batch_id, bars_path, staging_path, "month", _newest)
 
 
 def run_bar_stream(spark: SparkSession, root: str, bars_path: str, checkpoint: str,
-                   max_files: int = 1) -> None:
+                   max_files: int | None = None) -> None:
     """Process every raw bar file available under ``root`` and stop.
 
-    Progress is kept in ``checkpoint``; a later run resumes from it.
+    Progress is kept in ``checkpoint``; a later run resumes from it. Micro-batches are
+    sized by bytes unless ``max_files`` is given.
     """
     assets = read_table(spark, root, "assets")
     staging = f"{checkpoint}/staging"
