@@ -51,3 +51,10 @@ def test_forecasts_are_served_without_fitting(spark, tmp_path, monkeypatch):
             assert r.next_date == r.last_date + dt.timedelta(days=1) and len(r.x) == r.lookback
             assert r.pred_price > 0 and math.isclose(r.change_pct, 100 * (r.pred_price - r.last_close) / r.last_close, abs_tol=1e-9)
     assert features.filter(F.col("ticker").isin(list(tickers))).count()
+
+
+def test_features_are_built_once_for_training_and_serving(spark, monkeypatch):
+    calls, build = [], stages.features
+    monkeypatch.setattr(stages, "features", lambda *args: calls.append(args) or build(*args))
+    assert jobs.serve_global_forecasts(spark, data_dir("sf0.001")).count()
+    assert len(calls) == 1
