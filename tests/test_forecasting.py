@@ -58,3 +58,11 @@ def test_features_are_built_once_for_training_and_serving(spark, monkeypatch):
     monkeypatch.setattr(stages, "features", lambda *args: calls.append(args) or build(*args))
     assert jobs.serve_global_forecasts(spark, data_dir("sf0.001")).count()
     assert len(calls) == 1
+
+
+def test_predictions_are_scored_without_joining_windows(spark):
+    sequences = windows(spark, "AB", 200, 2).withColumn("close", F.lit(100.0))
+    predicted = sequences.filter("split = 'test'").withColumn("prediction", F.col("target_log_returns"))
+    scored = jobs._scored(sequences, predicted)
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r.ticker for r in scored.collect()} == {"A", "B"} and all(r.mape < 1 for r in scored.collect())
