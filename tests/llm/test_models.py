@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.conftest import data_dir
 from tidemark.llm.language_model import _deal, document_scores, fit_language_model
-from tidemark.llm.recurrent import HIDDEN, Network
+from tidemark.llm.recurrent import HIDDEN, Network, train
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -28,8 +28,16 @@ def test_held_out_texts_are_likelier_than_under_word_counts(spark):
 
 def test_copies_of_a_text_spread_over_replicas(spark):
     copies = spark.range(20_000).selectExpr("'the same text' AS text")
-    dealt = [r["count"] for r in _deal(copies, 0.3, 6).groupBy("replica").count().collect()]
-    assert len(dealt) == 6 and all(800 < n < 1200 for n in dealt)
+    dealt = [r["count"] for r in _deal(copies, 6).groupBy("replica").count().collect()]
+    assert len(dealt) == 6 and sum(dealt) == 20_000 and all(2_667 < n < 4_000 for n in dealt)
+
+
+def test_every_word_of_a_long_stream_is_learned_from():
+    network, stream = Network.new(2, 3), np.full(60_001, 130)
+    stream[::7], stream[-3] = 5, 77             # 77 stands only near the end
+    learned = train(network, stream, 130, 1_000)
+    assert (learned.inputs[77] != network.inputs[77]).any() and np.isfinite(learned.flat()).all()
+    assert (learned.inputs[78] == network.inputs[78]).all()
 
 
 def test_toxic_texts_score_higher(spark):

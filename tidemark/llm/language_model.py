@@ -5,7 +5,8 @@ of their own in the recurrent network (see :mod:`tidemark.llm.recurrent`); every
 word belongs to a class by its last two letters, whose probability the network gives,
 and shares it with the class's other words in proportion to its count plus one. One
 share per class is left for words never seen. Replicas of the network learn from
-separate texts in parallel, and their weights are averaged after every round.
+separate texts in parallel, and their weights are averaged after every round. Every
+training text is learned from.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ CLASSES = 64                    # classes of frequent words
 ENDINGS = 64                    # classes of other words
 COMMON_WORDS = 250_000          # words whose counts every task holds, at most
 ROUNDS = 3
-REPLICA_WORDS = 250_000         # words that a replica learns from in a round
-CORPUS_WORDS = 16_000_000       # training words for which there is one replica
+LEAST_WORDS = 250_000           # words that a replica learns from in a round; fewer are repeated
+REPLICA_WORDS = 4_000_000       # the same for a large corpus, which gets more replicas instead
 LEAST_REPLICAS = 6
 
 
@@ -78,12 +79,12 @@ class Vocabulary(NamedTuple):
         return out, first, words, common, at
 
 
-def _learn(network: Network, vocabulary: Vocabulary, turn: int):
+def _learn(network: Network, vocabulary: Vocabulary):
     def learn(group: pa.Table) -> pa.Table:
         parts = [vocabulary.look_up(data, offsets)[0]
                  for _, _, data, offsets in text_slices(group.column("text").combine_chunks())]
         stream = np.concatenate([[vocabulary.end_id], *parts])
-        weights = train(network, stream, vocabulary.end_id, REPLICA_WORDS, turn).flat()
+        weights = train(network, stream, vocabulary.end_id, LEAST_WORDS).flat()
         chunks = np.array_split(weights, 64)
         return pa.table({"chunk": pa.array(range(64), pa.int32()), "weights": pa.array([c.tobytes() for c in chunks], pa.binary())})
     return learn
@@ -166,23 +167,17 @@ def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
                       n_texts, sum(r.n for r in sizes) + n_texts, sum(r.words for r in sizes) + (n_texts > 0))
 
 
-def _deal(texts: DataFrame, share: float, replicas: int) -> DataFrame:
-    """Draw a share of the rows and deal them to replicas, each row by its number.
-
-    So copies of one text are drawn in proportion and spread over the replicas.
-    """
-    row = F.col("row")
-    return (texts.withColumn("row", F.monotonically_increasing_id())
-            .filter(F.pmod(F.xxhash64(row), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-            .withColumn("replica", F.pmod(F.xxhash64(row, F.lit(1)), F.lit(replicas))).drop("row"))
+def _deal(texts: DataFrame, replicas: int) -> DataFrame:
+    """Deal the rows to replicas, each row by its number, so that copies of one text spread over them."""
+    row = F.monotonically_increasing_id()
+    return texts.withColumn("row", row).withColumn("replica", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(replicas))).drop("row")
 
 
 def fit_language_model(texts: DataFrame) -> LanguageModel:
     """Learn from the column ``text`` (null: empty) of every row.
 
-    All texts are counted. The recurrent weights are learned from rows drawn at random,
-    about one word in :data:`CORPUS_WORDS` / (:data:`REPLICA_WORDS` * :data:`ROUNDS`), so
-    that their number grows with the corpus; a small corpus is gone through repeatedly.
+    The texts are dealt to the rounds and their replicas, whose number grows with the corpus.
+    A small corpus is gone through in every round.
     """
     spark, work = texts.sparkSession, new_work_dir(texts.sparkSession, "language-model")
     texts = texts.select("text")
@@ -190,12 +185,12 @@ def fit_language_model(texts: DataFrame) -> LanguageModel:
         F.min("ending").alias("ending"), F.sum("n").alias("n")), f"{work}/counts", None)
     vocabulary = _vocabulary(counts, texts.count())
     network = Network.new(CLASSES, ENDINGS + 1)
-    replicas = max(LEAST_REPLICAS, vocabulary.n_tokens // CORPUS_WORDS)
-    share = min(1.0, replicas * ROUNDS * REPLICA_WORDS / max(1, vocabulary.n_tokens))
-    sample = write_and_read(_deal(texts, share, replicas * (ROUNDS if share < 1 else 1)), f"{work}/sample", None)
+    replicas = max(LEAST_REPLICAS, -(-vocabulary.n_tokens // (ROUNDS * REPLICA_WORDS)))
+    large = vocabulary.n_tokens > LEAST_REPLICAS * ROUNDS * LEAST_WORDS
+    dealt = write_and_read(_deal(texts, replicas * (ROUNDS if large else 1)), f"{work}/dealt", None)
     for turn in range(ROUNDS):
-        own = sample.filter(F.col("replica") % ROUNDS == turn) if share < 1 else sample
-        rows = (own.groupBy("replica").applyInArrow(_learn(network, vocabulary, turn), "chunk int, weights binary")
+        own = dealt.filter(F.col("replica") % ROUNDS == turn) if large else dealt
+        rows = (own.groupBy("replica").applyInArrow(_learn(network, vocabulary), "chunk int, weights binary")
                 .groupBy("chunk").applyInPandas(_average, "chunk int, weights binary").collect())
         if rows:
             network = network.filled(np.frombuffer(b"".join(r.weights for r in sorted(rows)), np.float32))

@@ -15,8 +15,11 @@ import numpy as np
 HIDDEN = 32
 CLASS_WORDS = 64        # words in a class of frequent words
 LANES = 64              # streams trained side by side
+MOST_LANES = 512        # the same for a long stream
+UPDATES = 256           # fewest changes of the weights in one pass over a long stream
 STEPS = 16              # words between truncations
 RATE = 0.01
+BLOCK = 2048            # rows whose scores are computed at a time
 
 
 class Network(NamedTuple):
@@ -46,118 +49,148 @@ class Network(NamedTuple):
         return np.where(ids < n * CLASS_WORDS, ids // CLASS_WORDS, ids - n * CLASS_WORDS + n)
 
     def step(self, ids: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, a = self.inputs[ids], h @ self.state
-        gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + a[:, :2 * HIDDEN])))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + reset * a[:, 2 * HIDDEN:])
-        return new + keep * (h - new), keep, reset, new, a[:, 2 * HIDDEN:]
+        a, x = h @ self.state, self.inputs[ids]
+        gates = x[:, :2 * HIDDEN] + a[:, :2 * HIDDEN]
+        gates *= 0.5                                # the logistic function, by way of tanh
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        keep, reset, a = gates[:, :HIDDEN], gates[:, HIDDEN:], a[:, 2 * HIDDEN:]
+        new = reset * a
+        new += x[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        return new + keep * (h - new), keep, reset, new, a
 
     def log_probabilities(self, h: np.ndarray, ids: np.ndarray, gradients: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each id after state ``h``; with ``gradients``, adds the
         loss's gradients there and also gives the one of ``h``."""
-        rows, target = np.arange(len(ids)), self.class_of(ids)
-        scores = h @ self.classes[:-1] + self.classes[-1]
-        scores -= scores.max(axis=1, keepdims=True)
-        out = scores[rows, target]
-        np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        out = out - np.log(total)
-        slope = None
-        if gradients is not None:
-            scores /= total[:, None]
-            scores[rows, target] -= 1
-            gradients.classes[:-1] += h.T @ scores
-            gradients.classes[-1] += scores.sum(axis=0)
-            slope = scores @ self.classes[:-1].T
+        target = self.class_of(ids).astype(np.int16)
         order = np.argsort(target, kind="stable")
-        ends = np.searchsorted(target[order], np.arange(len(self.words) + 1))
+        target, ids, h = target[order], ids[order], h[order]
+        found, slope = np.empty(len(ids), h.dtype), None if gradients is None else np.empty_like(h)
+        for at in range(0, len(ids), BLOCK):
+            part = slice(at, at + BLOCK)
+            found[part], back = _softmax(h[part], target[part], self.classes, None if gradients is None else gradients.classes)
+            if gradients is not None:
+                slope[part] = back
+        ends = np.searchsorted(target, np.arange(len(self.words) + 1))
         for c in np.flatnonzero(np.diff(ends)):
-            at = order[ends[c]:ends[c + 1]]
-            own, word = h[at], ids[at] - c * CLASS_WORDS
-            scores = own @ self.words[c, :-1] + self.words[c, -1]
-            scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(at)), word]
-            np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
-            out[at] += chosen - np.log(total)
+            part = slice(ends[c], ends[c + 1])
+            chosen, back = _softmax(h[part], ids[part] - c * CLASS_WORDS, self.words[c], None if gradients is None else gradients.words[c])
+            found[part] += chosen
             if gradients is not None:
-                scores /= total[:, None]
-                scores[np.arange(len(at)), word] -= 1
-                gradients.words[c, :-1] += own.T @ scores
-                gradients.words[c, -1] += scores.sum(axis=0)
-                slope[at] += scores @ self.words[c, :-1].T
-        return out, slope
+                slope[part] += back
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return found[place], None if gradients is None else slope[place]
 
     def window_gradients(self, before: np.ndarray, after: np.ndarray, h: np.ndarray, end_id: int) -> tuple[Network, np.ndarray, float]:
         """Gradients of the mean loss of one window (steps by lanes), the last state and the loss."""
         gradients = Network(*[np.zeros_like(x) for x in self])
         past, trace = [], []
         for ids in before:
-            h = h * (ids != end_id)[:, None]        # a new text starts afresh
+            h = h * (ids != end_id).astype(h.dtype)[:, None]        # a new text starts afresh
             past.append(h)
             h, *gates = self.step(ids, h)
             trace.append((h, *gates))
         states = np.concatenate([t[0] for t in trace])
         found, slope = self.log_probabilities(states, after.ravel(), gradients)
         slope, back = slope.reshape(*before.shape, HIDDEN), np.zeros_like(h)
+        d_x, d_a = (np.empty((*before.shape, 3 * HIDDEN), h.dtype) for _ in range(2))
         for t in range(len(before) - 1, -1, -1):
             _, keep, reset, new, a = trace[t]
             back = back + slope[t]
             d_new = back * (1 - keep) * (1 - new * new)
-            d_keep = back * (past[t] - new) * keep * (1 - keep)
-            d_reset = d_new * a * reset * (1 - reset)
-            np.add.at(gradients.inputs, before[t], np.concatenate([d_keep, d_reset, d_new], axis=1))
-            d_a = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            gradients.state[...] += past[t].T @ d_a
-            back = (back * keep + d_a @ self.state.T) * (before[t] != end_id)[:, None]
-        n = before.size
-        return Network(*[g / n for g in gradients]), h, -float(found.mean())
-
-
-def train(network: Network, stream: np.ndarray, end_id: int, n_words: int, seed: int) -> Network:
-    """Go through a stream of texts, each closed by ``end_id``, until ``n_words`` are learned from."""
-    lanes = min(LANES, max(1, len(stream) // STEPS))
-    length = len(stream) // lanes
-    if length < 2:
+            d_x[t, :, :HIDDEN] = back * (past[t] - new) * keep * (1 - keep)
+            d_x[t, :, HIDDEN:2 * HIDDEN] = d_new * a * reset * (1 - reset)
+            d_x[t, :, 2 * HIDDEN:] = d_new
+            d_a[t, :, :2 * HIDDEN] = d_x[t, :, :2 * HIDDEN]
+            d_a[t, :, 2 * HIDDEN:] = d_new * reset
+            back = (back * keep + d_a[t] @ self.state.T) * (before[t] != end_id).astype(h.dtype)[:, None]
+        gradients.state[...] = np.concatenate(past).T @ d_a.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(before.ravel(), kind="stable")
+        ids = before.ravel()[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=-1))
+        gradients.inputs[ids[starts]] = np.add.reduceat(d_x.reshape(-1, 3 * HIDDEN)[order], starts, axis=0)
+        for g in gradients:
+            g /= before.size
+        return gradients, h, -float(found.mean())
+
+
+def _softmax(h: np.ndarray, chosen: np.ndarray, weights: np.ndarray, gradients: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each row's chosen outcome; adds to ``gradients`` and gives that of ``h``."""
+    rows = np.arange(len(h))
+    scores = h @ weights[:-1]
+    scores += weights[-1]
+    if scores.max() > 60 or scores.min() < -60:     # the exponentials could leave the range of floats
+        scores -= scores.max(axis=1, keepdims=True)
+    out = scores[rows, chosen]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    out -= np.log(total)
+    if gradients is None:
+        return out, None
+    scores[rows, chosen] -= total
+    share = (1 / total)[:, None]                    # scales the narrow side of both products
+    gradients[:-1] += (h * share).T @ scores
+    gradients[-1] += share[:, 0] @ scores
+    return out, (scores @ weights[:-1].T) * share
+
+
+def train(network: Network, stream: np.ndarray, end_id: int, n_words: int) -> Network:
+    """Learn every word of a stream of texts, each closed by ``end_id``.
+
+    A stream of fewer than ``n_words`` is gone through until so many are learned from.
+    """
+    n = len(stream) - 1
+    if n < 1:
         return network
-    table = stream[:lanes * length].reshape(lanes, length).T
+    lanes = min(max(LANES, min(MOST_LANES, n // (STEPS * UPDATES))), max(1, n // STEPS))
+    length = -(-n // lanes)                         # the last lane is filled up from the start
+    before, after = (np.resize(ids, lanes * length).reshape(lanes, length).T.copy() for ids in (stream[:-1], stream[1:]))
+    n_words = max(n_words, before.size)
     weights = network.flat()
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     turn, learned = 0, 0
     while learned < n_words:
         h = np.zeros((lanes, HIDDEN), np.float32)
-        for at in range(0, length - 1, STEPS):
-            before, after = table[at:at + STEPS][:length - 1 - at], table[at + 1:at + 1 + STEPS]
-            gradients, h, _ = network.filled(weights).window_gradients(before, after, h, end_id)
+        for at in range(0, length, STEPS):
+            window = before[at:at + STEPS]
+            gradients, h, _ = network.filled(weights).window_gradients(window, after[at:at + STEPS], h, end_id)
             slope, turn = gradients.flat(), turn + 1
-            mean += 0.1 * (slope - mean)
-            spread += 0.01 * (slope * slope - spread)
-            rate = RATE * max(0.1, 1 - learned / n_words)
-            weights -= rate * (mean / (1 - 0.9 ** turn)) / (np.sqrt(spread / (1 - 0.99 ** turn)) + 1e-6)
-            learned += before.size
+            rate = RATE * max(0.1, 1 - learned / n_words) / (1 - 0.9 ** turn)
+            for low in range(0, len(weights), BLOCK * 8):      # in parts that stay in the processor's cache
+                part = slice(low, low + BLOCK * 8)
+                g, m, s = slope[part], mean[part], spread[part]
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                weights[part] -= rate * m / (np.sqrt(s / (1 - 0.99 ** turn)) + 1e-6)
+            learned += window.size
             if learned >= n_words:
                 break
     return network.filled(weights)
 
 
-def score(network: Network, ids: np.ndarray, first: np.ndarray, end_id: int, group: int = 1024, steps: int = 32) -> np.ndarray:
+def score(network: Network, ids: np.ndarray, first: np.ndarray, end_id: int, group: int = 4096, rows: int = 16_384) -> np.ndarray:
     """Natural log probability of each whole text; text ``i`` is ``ids[first[i]:first[i + 1]]``."""
     length = np.diff(first)
     out, order = np.zeros(len(length)), np.argsort(-length, kind="stable")
     for at in range(0, len(order), group):
         texts = order[at:at + group]
         n, start = length[texts], first[:-1][texts]
+        longest = int(n[0])
+        going = np.searchsorted(-n, -np.arange(longest))        # texts that have a word at each step
         h, before = np.zeros((len(texts), HIDDEN), np.float32), np.full(len(texts), end_id)
-        for low in range(0, int(n[0]) if len(n) else 0, steps):
-            states, targets, owners = [], [], []
-            for t in range(low, min(low + steps, int(n[0]))):
-                going = int(np.searchsorted(-n, -t))
-                h, before = h[:going], before[:going]
-                h = network.step(before, h)[0]
-                before = ids[start[:going] + t]
-                states.append(h)
-                targets.append(before)
-                owners.append(np.arange(going))
-            found, _ = network.log_probabilities(np.concatenate(states), np.concatenate(targets))
-            out[texts] += np.bincount(np.concatenate(owners), found, minlength=len(texts))
+        states, targets, held = [], [], 0
+        for t in range(longest):
+            h = network.step(before[:going[t]], h[:going[t]])[0]
+            before = ids[start[:going[t]] + t]
+            states.append(h)
+            targets.append(before)
+            held += len(h)
+            if held >= rows or t == longest - 1:
+                found, _ = network.log_probabilities(np.concatenate(states), np.concatenate(targets))
+                owners = np.concatenate([np.arange(len(s)) for s in states])
+                out[texts] += np.bincount(owners, found, minlength=len(texts))
+                states, targets, held = [], [], 0
     return out
