@@ -86,6 +86,15 @@ def _approx_neighbors(train_x, test_x, k, candidates_per_neighbor=10, seed=7):
     return order, dist
 
 
+def dealt(windows: DataFrame, *keys: str) -> DataFrame:
+    """Hash windows into as many partitions as the session shuffles to.
+
+    Overlapping windows compress so well that Spark, which goes by compressed size, would
+    put many times a task's share into one partition.
+    """
+    return windows.repartition(int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def neighbor_rows(sequences: DataFrame, k: int = K_NEIGHBORS, approximate: bool = False,
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """For each test sequence, its k nearest training sequences of the same ticker.
@@ -99,7 +108,7 @@ def neighbor_rows(sequences: DataFrame, k: int = K_NEIGHBORS, approximate: bool
     fields = NEIGHBOR_FIELDS + [StructField(c, in_types[c]) for c in carry]
     schema = StructType(fields)
     cols = list(dict.fromkeys(["ticker", "date", "split", "target_log_returns", *carry]))
-    prepared = _chunked(sequences.select(*cols, F.flatten("x").alias("xf")))
+    prepared = _chunked(dealt(sequences.select(*cols, F.flatten("x").alias("xf")), "ticker"))
     search = _approx_neighbors if approximate else _exact_neighbors
 
     def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -177,7 +177,7 @@ def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_blend(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's neighbour count and blend weight, chosen on its validation sequences."""
-    sequences = stages.reused(stand_in_sequences(spark, root, all_news=True))
+    sequences = stages.reused(stand_in_sequences(spark, root, all_news=True), None)
     return evaluation.tuned_blend(sequences, dataset.validation_split(sequences))
 
 
@@ -187,9 +187,9 @@ def backtest_no_lookahead(spark: SparkSession, root: str) -> DataFrame:
     rows = dataset.rows_known_that_day(stages.features(spark, root), stages.reused(daily, None))
     scaled = dataset.scaled_rows(rows.withColumn("base", F.col("log_returns")), carry=("base",))
     windows = dataset.make_sequences(scaled, carry=("base",), through_label=True)
-    windows = stages.reused(windows)
+    windows = stages.reused(windows, None)
     blended = evaluation.with_prices(evaluation.blend_predictions(neighbors.neighbor_rows(windows, carry=BLENDED)), "blended")
-    blended = stages.reused(blended)
+    blended = stages.reused(blended, None)
     counts = blended.groupBy("ticker").agg(F.count("*").alias("test_rows"))
     lookbacks = windows.groupBy("ticker").agg(F.first("lookback").alias("lookback"))
     metrics = evaluation.price_errors(blended).join(counts, "ticker").join(lookbacks, "ticker").select(
