@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MACHINE_EPSILON, direction_weighted_error, returns_to_price
-from tidemark.operators.neighbors import K_NEIGHBORS, neighbor_rows
+from tidemark.operators.neighbors import K_NEIGHBORS, dealt, neighbor_rows
 
 BLEND_WEIGHT = 0.7
 RECENT_PREDICTIONS = 80
@@ -145,7 +145,7 @@ def tuned_blend(sequences: DataFrame, roles: DataFrame, neighbor_counts: tuple[i
                           F.lit(w).alias("weight"), F.lit(k).alias("neighbors")) for k, w in pairs]
         return biases.groupBy("ticker").agg(F.array(*tried).alias(name))
 
-    past = sequences.drop("split").join(roles, ["ticker", "date"]).withColumn(
+    past = dealt(sequences.drop("split"), "ticker", "date").join(roles, ["ticker", "date"]).withColumn(
         "split", F.when(F.col("role") == "fit", "train").otherwise("test"))
     found = errors(past, "validation").join(errors(sequences, "test"), "ticker").withColumn("best", F.array_min("validation"))
 
