@@ -2,14 +2,15 @@
 
 import datetime as dt
 import math
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import forecasting
+from tidemark.operators import forecasting, neighbors
 from tidemark.plans import forecasting as jobs
-from tidemark.plans import stages
+from tidemark.plans import stages, training_set
 
 
 def windows(spark, tickers, n, seed):
@@ -66,3 +67,22 @@ def test_predictions_are_scored_without_joining_windows(spark):
     scored = jobs._scored(sequences, predicted)
     assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
     assert {r.ticker for r in scored.collect()} == {"A", "B"} and all(r.mape < 1 for r in scored.collect())
+
+
+def test_members_are_fitted_in_as_many_parts_as_the_cores_need(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(forecasting.RandomForestRegressor, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()))
+    forecasting.fit_member(forecasting.training_inputs(windows(spark, "A", 50, 3).repartition(500)), 1)
+    assert parts == [forecasting.PARTS_PER_CORE * spark.sparkContext.defaultParallelism]
+
+
+def test_the_training_set_has_no_folder_per_ticker(spark, tmp_path):
+    made = training_set.write_training_set(spark, data_dir("sf0.001"), None, str(tmp_path))
+    assert made["sequences"].select("ticker").distinct().count()
+    assert not [name for table in ("model_rows", "sequences") for name in os.listdir(tmp_path / table) if name.startswith("ticker=")]
+
+
+def test_windows_are_searched_in_all_shuffle_partitions(spark):
+    near = neighbors.neighbor_rows(windows(spark, "AB", 200, 4))
+    assert "REPARTITION_BY_NUM" in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == 2 * 40 * neighbors.K_NEIGHBORS
