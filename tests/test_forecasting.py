@@ -86,3 +86,11 @@ def test_windows_are_searched_in_all_shuffle_partitions(spark):
     near = neighbors.neighbor_rows(windows(spark, "AB", 200, 4))
     assert "REPARTITION_BY_NUM" in near._jdf.queryExecution().executedPlan().toString()
     assert near.count() == 2 * 40 * neighbors.K_NEIGHBORS
+
+
+def test_members_share_training_inputs_that_are_kept_in_memory(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(forecasting, "fit_member", lambda inputs, seed: seen.append((inputs, inputs.is_cached)))
+    monkeypatch.setattr(jobs, "save_member", lambda *args: None)
+    jobs.fit_and_store(windows(spark, "A", 20, 5), str(tmp_path))
+    assert [kept for _, kept in seen] == [True] * 3 and not seen[0][0].is_cached
