@@ -94,3 +94,12 @@ def test_members_share_training_inputs_that_are_kept_in_memory(spark, tmp_path,
     monkeypatch.setattr(jobs, "save_member", lambda *args: None)
     jobs.fit_and_store(windows(spark, "A", 20, 5), str(tmp_path))
     assert [kept for _, kept in seen] == [True] * 3 and not seen[0][0].is_cached
+
+
+def test_predicted_returns_are_stored_without_their_windows(spark, monkeypatch):
+    stored, write = [], jobs.write_and_read
+    monkeypatch.setattr(jobs, "train", lambda *args: {"sequences": windows(spark, "A", 20, 6)})
+    monkeypatch.setattr(jobs, "predict_stored", lambda rows, store: rows.withColumn("predictions", F.array(F.lit(0.1), F.lit(0.2))))
+    monkeypatch.setattr(jobs, "write_and_read", lambda df, *args: stored.append(df.columns) or write(df, *args))
+    assert jobs.predict_returns(spark, "").count() == 2 * 4
+    assert stored == [["ticker", "date", "predictions"]]
