@@ -103,3 +103,11 @@ def test_predicted_returns_are_stored_without_their_windows(spark, monkeypatch):
     monkeypatch.setattr(jobs, "write_and_read", lambda df, *args: stored.append(df.columns) or write(df, *args))
     assert jobs.predict_returns(spark, "").count() == 2 * 4
     assert stored == [["ticker", "date", "predictions"]]
+
+
+def test_ticker_status_takes_the_reasons_stored_with_the_training_set(spark, monkeypatch):
+    listed = spark.createDataFrame([("A",), ("D",)], "ticker string")
+    skipped = spark.createDataFrame([("D", "no_data")], "ticker string, reason string")
+    monkeypatch.setattr(jobs, "train", lambda *args: {"sequences": windows(spark, "A", 20, 7), "skipped": skipped})
+    monkeypatch.setattr(stages, "assets", lambda *args: listed)
+    assert {tuple(r) for r in jobs.ticker_status(spark, "").collect()} == {("A", None, "trained", None), ("D", "no_data", "skipped", None)}
