@@ -45,10 +45,10 @@ def test_indicators_ignore_row_order_and_other_tickers(spark):
     assert [r.asDict() for r in alone] == [r.asDict() for r in mixed]
 
 
-def test_long_averages_are_built_from_short_sums(spark):
+def test_long_averages_form_only_a_sum_over_their_frame(spark):
     closes = [None if i == 10 else 100.0 + i % 7 for i in range(215)]
     out = indicators.moving_averages(_bars(spark, "A", closes))
-    assert "-199" not in out._jdf.queryExecution().executedPlan().toString()
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("-199, currentrow") == 1
     averages = [r.sma_200 for r in out.orderBy("date").collect()]
     assert averages[:210] == [None] * 210
     assert averages[210:] == pytest.approx([sum(closes[i - 199:i + 1]) / 200 for i in range(210, 215)])
