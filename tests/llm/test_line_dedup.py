@@ -2,6 +2,7 @@ import os
 import re
 
 from tests.conftest import data_dir
+from tidemark.llm import line_dedup
 from tidemark.llm.line_dedup import documents_without_repeated_lines, without_repeated_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,3 +74,10 @@ def test_a_very_long_text_of_repeated_lines(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, _gone int, lines int")
     got = without_repeated_lines(documents).first()
     assert got.text == "same old line here again\n" and (got._gone, got.lines) == (7, 8)
+
+
+def test_shingles_are_sorted_without_a_function_per_comparison(spark):
+    sets = spark.createDataFrame([(1, [5, 7]), (2, [7, 9])], "key long, shingles array<long>")
+    anew = line_dedup._sorted_anew(sets, 0.5)
+    assert "lambda" not in anew._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in anew.collect()} == {(1, 1, 7), (2, 1, 7)}

@@ -149,7 +149,7 @@ def _sorted_anew(sets: DataFrame, similarity: float) -> DataFrame:
     held = sets.select("key", F.explode("shingles").alias("shingle")).repartition("shingle")
     counted = held.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
     length = F.size("all") - F.ceil(F.size("all") * similarity - 1e-9).cast("int") + 1
-    return (counted.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    return (counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
             .select("key", F.posexplode(F.slice("all", F.lit(1), length)).alias("at", "it")).filter("it.n > 1").select("key", "at", "it.shingle"))
 
 
@@ -173,6 +173,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("one")).select("key", "one.*")
     placed = distinct.select(*about, F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
     earliest = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct(*about, "at")).alias("earliest")).filter("n > 1")
+    # The earliest line is looked at only where there are many.
+    earliest = earliest.withColumn("earliest", F.when(F.col("n") > CROWD, F.col("earliest")))
     shared = store(placed.join(earliest, "shingle"), f"{work}/shared")
     crowded = shared.filter(F.col("n") > CROWD)
     first = (crowded.withColumn("one", F.struct(*about, "at")).filter((F.col("key") != F.col("earliest.key")) & _may_match("one", "earliest", similarity))
