@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.conftest import data_dir
 from tidemark.llm.language_model import _deal, document_scores, fit_language_model
-from tidemark.llm.recurrent import HIDDEN, Network, train
+from tidemark.llm.recurrent import HIDDEN, Network, step, train
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -20,6 +20,12 @@ def test_gradients_equal_differences():
         assert abs((up - down) / 2e-5 - slope[i]) < 1e-6 + 1e-4 * abs(slope[i])
 
 
+def test_each_gate_is_worked_on_in_one_piece_of_memory():
+    inputs, state = Network.new(2, 3).gates()
+    after, *gates = step(inputs.take([5, 130, 5, 7], axis=1), state, np.zeros((4, HIDDEN), np.float32))
+    assert all(x.flags.c_contiguous and x.shape == after.shape for x in gates) and (after[0] == after[2]).all()
+
+
 def test_held_out_texts_are_likelier_than_under_word_counts(spark):
     rows = document_scores(spark, data_dir("sf0.01")).toPandas()
     held_out = rows[rows.held_out]
