@@ -8,6 +8,13 @@ from tidemark.llm.line_dedup import documents_without_repeated_lines, without_re
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def test_rows_of_a_shingle_are_counted_without_sorting_them(spark):
+    rows = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "key long, shingle long").repartition("shingle")
+    counted = line_dedup._with_count(rows)
+    assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.key, r.n) for r in counted.collect()) == [(1, 2), (2, 2), (3, 1)]
+
+
 def plain_cut(rows):
     """Compare every line with all earlier ones."""
     seen, out = {}, {}

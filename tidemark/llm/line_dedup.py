@@ -13,6 +13,7 @@ in many places now holds the changes, so that it meets only lines that share the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -68,12 +69,11 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
     starts = starts[starts < len(data)]
     words: Words = find_words(data, np.append(starts, len(data)), PLAIN_WORD)
     text = np.searchsorted(offsets, starts, side="right") - 1
-    breaks = np.concatenate([[0], np.cumsum(data == NEWLINE)])
-    number = breaks[starts] - breaks[offsets[text]]
-    rarity = common[words.hash >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
+    number = np.searchsorted(ends, starts, side="right") - np.searchsorted(ends, offsets, side="right")[text]
+    rarity = common[words.hash >> np.uint64(64 - RARITY_BITS)]
     at = window_starts(words.first, SHINGLE)
-    rarest = np.min([rarity[at + i] for i in range(SHINGLE)], axis=0) if len(at) else rarity[:0]
-    shingle = (window_hashes(words.hash, SHINGLE)[at] >> np.uint64(6)) | (rarest << np.uint64(58))
+    rarest = reduce(np.minimum, [rarity[i:len(rarity) - SHINGLE + 1 + i] for i in range(SHINGLE)]) if len(at) else rarity
+    shingle = (window_hashes(words.hash, SHINGLE)[at] >> np.uint64(6)) | (rarest[at].astype(np.uint64) << np.uint64(58))
     counts = np.diff(words.first)
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
     whole = span_hashes(words.hash, words.first[short], words.first[short + 1], WORD_BASE) >> np.uint64(6)
@@ -83,7 +83,8 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
     new = np.ones(len(line), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (line[1:] != line[:-1])
     shingle, line = shingle[new], line[new]
-    lines, first = np.unique(line, return_index=True)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    lines = line[first]
     return text[lines], number[lines], np.append(first, len(line)), shingle
 
 
@@ -144,10 +145,14 @@ def _pairs(placed: DataFrame, similarity: float) -> DataFrame:
                     & _may_match("one", "other", similarity)).select("one.key", F.col("other.key").alias("other"))
 
 
+def _with_count(rows: DataFrame) -> DataFrame:
+    """The rows with ``n``, how many have their shingle. There are many rows, so they are hashed and never sorted."""
+    return rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")).hint("shuffle_hash"), "shingle")
+
+
 def _sorted_anew(sets: DataFrame, similarity: float) -> DataFrame:
     """The prefixes of lines whose shingles are sorted by the number of these lines that hold them."""
-    held = sets.select("key", F.explode("shingles").alias("shingle")).repartition("shingle")
-    counted = held.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    counted = _with_count(sets.select("key", F.explode("shingles").alias("shingle")).repartition("shingle"))
     length = F.size("all") - F.ceil(F.size("all") * similarity - 1e-9).cast("int") + 1
     return (counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
             .select("key", F.posexplode(F.slice("all", F.lit(1), length)).alias("at", "it")).filter("it.n > 1").select("key", "at", "it.shingle"))
@@ -172,12 +177,12 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     # Shingles that stand in the prefixes of different lines, with the earliest such line.
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("one")).select("key", "one.*")
     placed = distinct.select(*about, F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
-    earliest = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct(*about, "at")).alias("earliest")).filter("n > 1")
+    shared = store(_with_count(placed).filter("n > 1"), f"{work}/shared")
     # The earliest line is looked at only where there are many.
-    earliest = earliest.withColumn("earliest", F.when(F.col("n") > CROWD, F.col("earliest")))
-    shared = store(placed.join(earliest, "shingle"), f"{work}/shared")
     crowded = shared.filter(F.col("n") > CROWD)
-    first = (crowded.withColumn("one", F.struct(*about, "at")).filter((F.col("key") != F.col("earliest.key")) & _may_match("one", "earliest", similarity))
+    earliest = store(crowded.groupBy("shingle").agg(F.min(F.struct(*about, "at")).alias("earliest")), f"{work}/earliest")
+    first = (crowded.join(earliest, "shingle").withColumn("one", F.struct(*about, "at"))
+             .filter((F.col("key") != F.col("earliest.key")) & _may_match("one", "earliest", similarity))
              .groupBy("key", F.col("earliest.key").alias("other")).agg(F.count("*").alias("n"))
              .groupBy("key").agg(F.max_by("other", F.struct("n", "other")).alias("other")))
     few = shared.filter(F.col("n") <= CROWD).select(*about, "at", "shingle", F.lit(True).alias("asks"))
@@ -185,8 +190,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     crowd = store(crowded.select(*about).distinct(), f"{work}/crowd")
 
     keys = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).unionByName(crowd.select("key")).distinct()
-    wanted = (distinct.select("doc_id", "line", "key").join(keys, "key").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("line", "key")).alias("wanted")))
+    wanted = (lines.groupBy("key").agg(F.min(place).alias("place")).join(keys, "key")
+              .groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line", "key")).alias("wanted")))
     sets = store(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
                  .mapInArrow(_sets(common), "key long, shingles array<long>"), f"{work}/sets")
 
